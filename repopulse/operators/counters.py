@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.periods import as_date, period_label, spine_labels
+from repopulse.functions.periods import as_date, period_label
 
 # Checksum files are not installable assets; matched anywhere in the name, any ASCII case.
 CHECKSUM_PATTERN = "%SHA256SUMS%"
@@ -40,12 +40,11 @@ def within_spine(df: DataFrame, ts: str, grain: str, start, as_of) -> DataFrame:
     margin = 7 if grain == "weekly" else 31
     lo = dt.datetime.combine(first - dt.timedelta(days=margin), dt.time())
     hi = dt.datetime.combine(last + dt.timedelta(days=margin + 1), dt.time())
-    labels = spine_labels(first, last, grain)
     p = period_label(ts, grain)
-    return df.where(
-        (F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi))
-        & (p >= F.element_at(labels, 1)) & (p <= F.element_at(labels, -1))
-    )
+    # Labels of literal dates fold to constants at planning time.
+    first_label = period_label(F.lit(first), grain)
+    last_label = period_label(F.lit(last), grain)
+    return df.where((F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi)) & (p >= first_label) & (p <= last_label))
 
 
 def stars_new(stars: DataFrame, grain: str, start, as_of, keys: Sequence[str] = ()) -> DataFrame:

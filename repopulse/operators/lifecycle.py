@@ -151,3 +151,59 @@ def violates_any(with_merge: bool):
     if with_merge:
         cond = cond | (F.col("merged_at").isNotNull() & F.col("closed_at").isNull())
     return cond
+
+
+def lifecycle_activity(items: DataFrame, grain: str, spine_start, spine_as_of, keys: Sequence[str] = (),
+                       counts_as_new=None, merged: str | None = None) -> DataFrame:
+    """All per-period metrics of a lifecycle table from one aggregation, at every spine period.
+
+    Each current-state item emits one row at its creation period and one at
+    its closing period, carrying: ``new`` (items created; ``counts_as_new``
+    narrows which), ``closed``, the backlog deltas, and with ``merged`` the
+    merged count and seconds to merge (by creation period). One grouping per
+    (key, period) then yields every metric, and running sums of the deltas
+    give the backlog. Output per (key, spine period): new, closed, merged,
+    mean_hours, open_total, closed_total; counts are NULL where no item
+    contributes, totals are always set.
+    """
+    keys = list(keys)
+    c = period_label("created_at", grain)
+    x = period_label("closed_at", grain)
+    ever_open = c.isNotNull() & (x.isNull() | (c < x))
+    is_new = F.lit(True) if counts_as_new is None else F.coalesce(counts_as_new, F.lit(False))
+    has_merge = F.col(merged).isNotNull() if merged else F.lit(False)
+    secs = (F.unix_timestamp(merged) - F.unix_timestamp("created_at")) if merged else F.lit(None).cast("long")
+    zero = F.lit(0)
+    rows = items.select(*keys, F.inline(F.array(
+        F.struct(c.alias("period"), F.when(is_new, 1).otherwise(0).alias("new"), zero.alias("closed"),
+                 F.when(has_merge, 1).otherwise(0).alias("merged"), F.when(has_merge, secs).alias("secs"),
+                 F.when(ever_open, 1).otherwise(0).alias("d_open"), zero.alias("d_closed")),
+        F.struct(x.alias("period"), zero.alias("new"), F.when(x.isNotNull(), 1).otherwise(0).alias("closed"),
+                 zero.alias("merged"), F.lit(None).cast("long").alias("secs"),
+                 F.when(ever_open & x.isNotNull(), -1).otherwise(0).alias("d_open"),
+                 F.when(x.isNotNull(), 1).otherwise(0).alias("d_closed")),
+    ))).where(F.col("period").isNotNull())
+    per_period = rows.groupBy(*keys, "period").agg(
+        F.sum("new").alias("new"), F.sum("closed").alias("closed"), F.sum("merged").alias("merged"),
+        F.sum("secs").alias("secs"), F.sum("d_open").alias("d_open"), F.sum("d_closed").alias("d_closed"),
+        F.lit(0).alias("_in_spine"),
+    )
+    key_rows = per_period.select(*keys).distinct() if keys else items.sparkSession.range(1)
+    grid = keyed_spine(key_rows, keys, spine_start, spine_as_of, grain).select(
+        *keys, "period", F.lit(1).alias("_in_spine"))
+    combined = per_period.unionByName(grid, allowMissingColumns=True).groupBy(*keys, "period").agg(
+        *[F.sum(m).alias(m) for m in ("new", "closed", "merged", "secs", "d_open", "d_closed")],
+        F.max("_in_spine").alias("_in_spine"),
+    )
+    w = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        combined.withColumn("open_total", F.coalesce(F.sum("d_open").over(w), F.lit(0)).cast("long"))
+        .withColumn("closed_total", F.coalesce(F.sum("d_closed").over(w), F.lit(0)).cast("long"))
+        .where(F.col("_in_spine") == 1)
+        .select(*keys, "period",
+                F.when(F.col("new") > 0, F.col("new")).alias("new"),
+                F.when(F.col("closed") > 0, F.col("closed")).alias("closed"),
+                F.when(F.col("merged") > 0, F.col("merged")).alias("merged"),
+                F.when(F.col("merged") > 0, F.col("secs") / F.col("merged") / F.lit(3600.0)).alias("mean_hours"),
+                "open_total", "closed_total")
+    )

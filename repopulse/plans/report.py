@@ -31,14 +31,7 @@ from repopulse.operators.counters import (
     stars_new,
     user_stars,
 )
-from repopulse.operators.lifecycle import (
-    backlog,
-    count_by_period,
-    current_issues,
-    current_pull_requests,
-    non_draft,
-    time_to_resolve,
-)
+from repopulse.operators.lifecycle import current_issues, current_pull_requests, lifecycle_activity
 from repopulse.operators.spine import keyed_spine
 from repopulse.schemas import METRIC_NAMES, REPORT_METRICS, SUMMARY_FIELDS
 
@@ -77,16 +70,14 @@ def metric_series(tables: Mapping[str, DataFrame], grain: str, start, as_of, com
         _series(new_actors(first_seen(commits, grain, keys), keys), keys, {"new": "committers_new"}),
         _series(recurrent_actors(actor_frames(commits, grain, start, as_of, keys), keys), keys,
                 {"recurrent": "committers_recurrent"}),
-        _series(count_by_period(issues, "created_at", grain, keys), keys, {"n": "issues_new"}),
-        _series(count_by_period(issues, "closed_at", grain, keys), keys, {"n": "issues_closed"}),
-        _series(backlog(issues, "created_at", "closed_at", grain, start, as_of, keys), keys,
-                {"open_total": "issues_open_total", "closed_total": "issues_closed_total"}),
-        _series(count_by_period(non_draft(prs), "created_at", grain, keys), keys, {"n": "pr_new"}),
-        _series(count_by_period(prs, "closed_at", grain, keys), keys, {"n": "pr_closed"}),
-        _series(time_to_resolve(prs, "created_at", "merged_at", grain, keys), keys,
-                {"merged": "pr_merged", "mean_hours": "pr_time_to_merge_mean_hours"}),
-        _series(backlog(prs, "created_at", "closed_at", grain, start, as_of, keys), keys,
-                {"open_total": "pr_open_total", "closed_total": "pr_closed_total"}),
+        _series(lifecycle_activity(issues, grain, start, as_of, keys), keys,
+                {"new": "issues_new", "closed": "issues_closed",
+                 "open_total": "issues_open_total", "closed_total": "issues_closed_total"}),
+        _series(lifecycle_activity(prs, grain, start, as_of, keys,
+                                   counts_as_new=F.col("draft") == F.lit(False), merged="merged_at"), keys,
+                {"new": "pr_new", "closed": "pr_closed", "merged": "pr_merged",
+                 "mean_hours": "pr_time_to_merge_mean_hours",
+                 "open_total": "pr_open_total", "closed_total": "pr_closed_total"}),
         _series(running_total(stars_new(stars, grain, start, as_of, keys), "stars_new", "stars_total", keys),
                 keys, {"stars_new": "stars_new", "stars_total": "stars_total"}),
         _series(downloads_total(counter_peaks(assets, grain, keys), keys), keys, {"total": "downloads_total"}),
@@ -117,7 +108,7 @@ def activity_report(tables: Mapping[str, DataFrame], grain: str, start, as_of, c
     last = spine_as_of if spine_as_of is not None else as_of
     series = metric_series(tables, grain, start, last, commit_cutoff, keys)
     if drop_starless:
-        base = series[10].select(*keys, "period")
+        base = series[-2].select(*keys, "period")
     else:
         key_rows = _all_keys(tables, keys) if keys else tables["commits"].sparkSession.range(1)
         base = keyed_spine(key_rows, keys, start, last, grain).select(*keys, "period")
@@ -177,6 +168,10 @@ def latest_row(report: DataFrame, keys: Sequence[str] = ("repo",)) -> DataFrame:
     )
 
 
+def _field(name: str):
+    return lambda r: r[name]
+
+
 def pack_series(report: DataFrame, keys: Sequence[str] = ("grain",)) -> DataFrame:
     """Parallel arrays per grain, one per column, ordered by raw period label.
 
@@ -191,7 +186,7 @@ def pack_series(report: DataFrame, keys: Sequence[str] = ("grain",)) -> DataFram
     return packed.select(
         *keys,
         F.transform("_rows", lambda r: display_label(r["period"])).alias("date"),
-        *[F.transform("_rows", lambda r, m=m: r[m]).alias(m) for m in METRIC_NAMES],
+        *[F.transform("_rows", _field(m)).alias(m) for m in METRIC_NAMES],
     )
 
 
