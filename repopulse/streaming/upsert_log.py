@@ -1,0 +1,73 @@
+"""Keyed result tables maintained by streaming queries.
+
+A streaming aggregation in update mode emits, per micro-batch, the new value
+of every key that changed. ``UpsertLog`` writes each batch to its own folder
+named by the batch id, replacing it if the batch is retried, so a restart
+from the checkpoint never duplicates rows; the current table is the newest
+row of each key.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from repopulse.schemas import TABLES
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table read as a stream with its declared schema, files in arrival order.
+
+    ``<tables_dir>/<name>.parquet`` may be a folder that files arrive in, or a
+    single file (read through a one-file pattern).
+    """
+    path = os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir else f"{tables_dir}/{name}.parquet"
+    if not os.path.isdir(path) and "://" not in path:
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+class UpsertLog:
+    """Batch-id keyed change folders under ``root``; the newest row per key is current."""
+
+    def __init__(self, root: str, key: Sequence[str]):
+        self.root = root
+        self.key = list(key)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{self.root}/changes/batch={batch_id}")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        try:
+            changes = spark.read.parquet(f"{self.root}/changes")
+        except AnalysisException:
+            return None
+        cols = [c for c in changes.columns if c not in ("_batch", "batch")]
+        payload = [c for c in cols if c not in self.key]
+        return (
+            changes.groupBy(*self.key)
+            .agg(F.max_by(F.struct(*payload), "batch").alias("_row"))
+            .select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in payload])
+        )
+
+
+def run_until_drained(query_df: DataFrame, checkpoint: str, handler, mode: str = "update") -> None:
+    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
+    q = (
+        query_df.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(handler)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
