@@ -24,8 +24,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def week_label(ts) -> Column:
     """``yyyy-Www`` with Monday-based weeks numbered from 00; NULL stays NULL."""
+    if isinstance(ts, str):
+        t = _quoted(ts)
+        return F.expr(
+            f"concat(lpad(cast(year({t}) as string), 4, '0'), '-W', "
+            f"lpad(cast(cast(floor((dayofyear({t}) + 6 - weekday({t})) / 7) as int) as string), 2, '0'))"
+        )
     t = _col(ts)
     week = F.floor((F.dayofyear(t) + F.lit(6) - F.weekday(t)) / F.lit(7)).cast("int")
     return F.concat(
@@ -37,6 +47,9 @@ def week_label(ts) -> Column:
 
 def month_label(ts) -> Column:
     """``yyyy-MM`` of the time; NULL stays NULL."""
+    if isinstance(ts, str):
+        t = _quoted(ts)
+        return F.expr(f"concat(lpad(cast(year({t}) as string), 4, '0'), '-', lpad(cast(month({t}) as string), 2, '0'))")
     t = _col(ts)
     return F.concat(
         F.lpad(F.year(t).cast("string"), 4, "0"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repopulse.session import shared_dir
+
 # Address patterns (SQL LIKE, ASCII case ignored) that identify the organisation's people.
 ORG_EMAIL_PATTERNS = ("%quarrywork.example", "%quarry%")
 
@@ -64,9 +66,11 @@ def identity_clusters(authors: DataFrame, max_rounds: int = 100, checkpoint_ever
     recomputes from the last checkpoint. ``cluster_id`` is the smallest id of
     the component, ``cluster_size`` its number of identities.
     """
+    shared_dir(authors.sparkSession)
     ids = authors.select("id").distinct()
     links = identity_links(authors).distinct().checkpoint()
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()
+    previous = None
     for rnd in range(1, max_rounds + 1):
         attr_label = links.join(labels, "id").groupBy("attr").agg(F.min("label").alias("alabel"))
         proposed = links.join(attr_label, "attr").groupBy("id").agg(F.min("alabel").alias("plabel"))
@@ -77,6 +81,9 @@ def identity_clusters(authors: DataFrame, max_rounds: int = 100, checkpoint_ever
         )
         updated = updated.checkpoint() if rnd % checkpoint_every == 0 else updated.cache()
         changed = updated.where("_changed").count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("id", "label")
         if changed == 0:
             break
