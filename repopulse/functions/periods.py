@@ -13,6 +13,7 @@ pins to UTC.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -106,3 +107,22 @@ def spine_length_bound(start, as_of) -> int:
     """Upper bound on the number of spine labels: one per day of the range."""
     first, last = as_date(start), as_date(as_of)
     return max((last - first).days, 0) + 1
+
+
+@functools.lru_cache(maxsize=64)
+def _spine_values(first: dt.date, last: dt.date, grain: str) -> tuple[str, ...]:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return tuple(spark.range(1).select(spine_labels(first, last, grain)).first()[0])
+
+
+def spine_literal(start, as_of, grain: str) -> Column:
+    """The spine labels as a constant array literal.
+
+    Computed once per (start, as_of, grain) with the same expressions as
+    ``spine_labels``; as a literal it costs nothing per row.
+    """
+    first, last = as_date(start), as_date(as_of)
+    values = _spine_values(first, max(first, last), grain)
+    return F.array(*[F.lit(v) for v in values])

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.periods import hours_between, period_label
-from repopulse.operators.spine import keyed_spine
+from repopulse.functions.periods import hours_between, period_label, spine_literal
 from repopulse.operators.state import current_state
 
 
@@ -79,54 +78,22 @@ def merged_pull_requests(current: DataFrame) -> DataFrame:
 
 def backlog(items: DataFrame, start: str, end: str, grain: str, spine_start, spine_as_of,
             keys: Sequence[str] = ()) -> DataFrame:
-    """Open and closed items at the end of every spine period.
+    """Open and closed items at the end of every spine period, per key present in ``items``.
 
     With ``c`` the period of ``start`` and ``x`` that of ``end``: an item is
     open at ``p`` when ``c <= p`` and (``x`` is NULL or ``p < x``), and closed
     when ``x <= p``. Instead of testing every item against every period (a
     cross join), each item emits at most two deltas: open +1 at ``c`` (if it
     is ever open), open -1 and closed +1 at ``x``. Deltas are summed per
-    (key, period), with partial aggregation before the shuffle, and a running
-    sum over each key's periods in label order gives the totals. Items older
-    than the spine are part of the running sum (the opening backlog); the
-    result is restricted to the spine only afterwards.
-
-    Keys are those present in ``items``; every (key, spine period) gets a row.
+    (key, period) with partial aggregation, and running sums over each key's
+    periods in label order give the totals; items older than the spine are
+    part of the running sum (the opening backlog).
     """
     keys = list(keys)
-    c = period_label(start, grain)
-    x = period_label(end, grain)
-    ever_open = c.isNotNull() & (x.isNull() | (c < x))
-    deltas = items.select(
-        *keys,
-        F.inline(F.array(
-            F.struct(c.alias("period"), F.when(ever_open, 1).otherwise(0).alias("d_open"),
-                     F.lit(0).alias("d_closed")),
-            F.struct(x.alias("period"), F.when(ever_open & x.isNotNull(), -1).otherwise(0).alias("d_open"),
-                     F.when(x.isNotNull(), 1).otherwise(0).alias("d_closed")),
-        )),
-    ).where(F.col("period").isNotNull())
-    per_period = deltas.groupBy(*keys, "period").agg(
-        F.sum("d_open").alias("d_open"), F.sum("d_closed").alias("d_closed")
-    )
-    key_rows = per_period.select(*keys).distinct() if keys else items.sparkSession.range(1)
-    grid = keyed_spine(key_rows, keys, spine_start, spine_as_of, grain).select(
-        *keys, "period", F.lit(1).alias("_in_spine")
-    )
-    combined = (
-        per_period.withColumn("_in_spine", F.lit(0))
-        .unionByName(grid.withColumn("d_open", F.lit(0).cast("long")).withColumn("d_closed", F.lit(0).cast("long")))
-        .groupBy(*keys, "period")
-        .agg(F.sum("d_open").alias("d_open"), F.sum("d_closed").alias("d_closed"),
-             F.max("_in_spine").alias("_in_spine"))
-    )
-    w = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        combined.withColumn("open_total", F.sum("d_open").over(w).cast("long"))
-        .withColumn("closed_total", F.sum("d_closed").over(w).cast("long"))
-        .where(F.col("_in_spine") == 1)
-        .select(*keys, "period", "open_total", "closed_total")
-    )
+    renamed = items.withColumnRenamed(start, "created_at") if start != "created_at" else items
+    renamed = renamed.withColumnRenamed(end, "closed_at") if end != "closed_at" else renamed
+    return lifecycle_activity(renamed, grain, spine_start, spine_as_of, keys).select(
+        *keys, "period", "open_total", "closed_total")
 
 
 def lifecycle_violations(df: DataFrame, source: str, with_merge: bool) -> DataFrame:
@@ -186,24 +153,35 @@ def lifecycle_activity(items: DataFrame, grain: str, spine_start, spine_as_of, k
     per_period = rows.groupBy(*keys, "period").agg(
         F.sum("new").alias("new"), F.sum("closed").alias("closed"), F.sum("merged").alias("merged"),
         F.sum("secs").alias("secs"), F.sum("d_open").alias("d_open"), F.sum("d_closed").alias("d_closed"),
-        F.lit(0).alias("_in_spine"),
     )
-    key_rows = per_period.select(*keys).distinct() if keys else items.sparkSession.range(1)
-    grid = keyed_spine(key_rows, keys, spine_start, spine_as_of, grain).select(
-        *keys, "period", F.lit(1).alias("_in_spine"))
-    combined = per_period.unionByName(grid, allowMissingColumns=True).groupBy(*keys, "period").agg(
-        *[F.sum(m).alias(m) for m in ("new", "closed", "merged", "secs", "d_open", "d_closed")],
-        F.max("_in_spine").alias("_in_spine"),
+    # Each key's period rows, in label order, carry running totals; a row stands for every spine
+    # period from its own label up to the next row's, and the first row also for the spine
+    # periods before it (totals 0). No grid of keys x periods is joined or rescanned.
+    spine = spine_literal(spine_start, spine_as_of, grain)
+    w = Window.partitionBy(*keys).orderBy("period")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = (
+        per_period.withColumn("open_total", F.sum("d_open").over(running).cast("long"))
+        .withColumn("closed_total", F.sum("d_closed").over(running).cast("long"))
+        .withColumn("_next", F.lead("period").over(w))
+        .withColumn("_prev", F.lag("period").over(w))
     )
-    w = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        combined.withColumn("open_total", F.coalesce(F.sum("d_open").over(w), F.lit(0)).cast("long"))
-        .withColumn("closed_total", F.coalesce(F.sum("d_closed").over(w), F.lit(0)).cast("long"))
-        .where(F.col("_in_spine") == 1)
-        .select(*keys, "period",
-                F.when(F.col("new") > 0, F.col("new")).alias("new"),
-                F.when(F.col("closed") > 0, F.col("closed")).alias("closed"),
-                F.when(F.col("merged") > 0, F.col("merged")).alias("merged"),
-                F.when(F.col("merged") > 0, F.col("secs") / F.col("merged") / F.lit(3600.0)).alias("mean_hours"),
-                "open_total", "closed_total")
+    before = F.when(F.col("_prev").isNull(), F.filter(spine, lambda s: s < F.col("period"))).otherwise(
+        F.array().cast("array<string>"))
+    after = F.filter(spine, lambda s: (s >= F.col("period")) & (F.col("_next").isNull() | (s < F.col("_next"))))
+    entries = F.concat(
+        F.transform(before, lambda s: F.struct(s.alias("_label"), F.lit(True).alias("_zero"))),
+        F.transform(after, lambda s: F.struct(s.alias("_label"), F.lit(False).alias("_zero"))),
+    )
+    out = runs.select(*keys, F.col("period").alias("_own"), "new", "closed", "merged", "secs", "open_total",
+                      "closed_total", F.inline(entries))
+    own = F.col("_label") == F.col("_own")
+    return out.select(
+        *keys, F.col("_label").alias("period"),
+        F.when(own & (F.col("new") > 0), F.col("new")).alias("new"),
+        F.when(own & (F.col("closed") > 0), F.col("closed")).alias("closed"),
+        F.when(own & (F.col("merged") > 0), F.col("merged")).alias("merged"),
+        F.when(own & (F.col("merged") > 0), F.col("secs") / F.col("merged") / F.lit(3600.0)).alias("mean_hours"),
+        F.when(F.col("_zero"), F.lit(0).cast("long")).otherwise(F.col("open_total")).alias("open_total"),
+        F.when(F.col("_zero"), F.lit(0).cast("long")).otherwise(F.col("closed_total")).alias("closed_total"),
     )
