@@ -113,7 +113,7 @@ def spine_length_bound(start, as_of) -> int:
 def _spine_values(first: dt.date, last: dt.date, grain: str) -> tuple[str, ...]:
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     return tuple(spark.range(1).select(spine_labels(first, last, grain)).first()[0])
 
 
