@@ -15,7 +15,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.llm.batches import add_columns, bounded, read_table
@@ -23,8 +23,13 @@ from repopulse.llm.hashing import distinct, hash_words, mix, windows
 from repopulse.operators.graph import connected_components
 from repopulse.session import shared_dir
 
-FRAGMENTS = 64
-TO_FRAGMENT = np.uint64(58)
+FRAGMENTS = 128
+TO_FRAGMENT = np.uint64(57)
+#: Cells of shingle hashes whose frequencies are counted together.
+CELL_BITS = 16
+TO_CELL = np.uint64(64 - CELL_BITS)
+#: Size of the table that tells most documents without candidates.
+SLOTS = 1 << 22
 #: Most documents, and most shingles, of a group that one tile takes from each of two blocks.
 TILE_DOCS, TILE_SHINGLES = 1500, 2_000_000
 
@@ -38,32 +43,27 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def _fragment_sizes(shingles: np.ndarray) -> np.ndarray:
-    return np.minimum(np.bincount((shingles >> TO_FRAGMENT).astype(np.int64), minlength=FRAGMENTS), 65535).astype(np.uint16)
+    return np.minimum(np.bincount((shingles >> TO_FRAGMENT).astype(np.int64), minlength=FRAGMENTS), 255).astype(np.uint8)
 
 
-def frequency_classes(docs: DataFrame, words: int) -> tuple[np.ndarray, int]:
-    """A frequency class for every cell of shingle hashes, from counts over all documents; and the bits of a cell's number.
+def frequency_classes(docs: DataFrame, words: int) -> np.ndarray:
+    """A frequency class for every cell of shingle hashes, from counts over all documents.
 
     Cells hold many shingles, so the order is rough, but it is the same for all documents, which is
     all that a correct result needs.
     """
-    bits = min(max(docs.count().bit_length(), 16), 24)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << bits, np.int64)
+        seen = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
             for _, w in hash_words(batch["text"]):
-                hashes = windows(w.hashes, w.bounds, words)[0]
-                np.add.at(seen, (hashes >> np.uint64(64 - bits)).astype(np.int64), 1)
+                seen += np.bincount((windows(w.hashes, w.bounds, words)[0] >> TO_CELL).astype(np.int64), minlength=1 << CELL_BITS)
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(seen[at])], ["cell", "n"])
 
-    counts = docs.select("text").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    mean = (counts.agg(F.sum("n")).first()[0] or 0) / (1 << bits)
-    often = counts.where(F.col("n") > 1.5 * mean + 20).toPandas()
-    out = np.zeros(1 << bits, np.uint64)
-    out[often["cell"].to_numpy(np.int64)] = np.minimum(1 + np.log2(often["n"].to_numpy(float) / (mean + 1) + 1), 63).astype(np.uint64)
-    return out, bits
+    counts = docs.select("text").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    n = np.zeros(1 << CELL_BITS)
+    n[counts["cell"].to_numpy(np.int64)] = counts["n"]
+    return np.where(n > 1.25 * n.mean() + 20, 1 + np.log2(n / (n.mean() + 1) + 1), 0).astype(np.uint64)
 
 
 def _enough(sizes: np.ndarray, own: int, percent: int) -> np.ndarray:
@@ -89,15 +89,12 @@ def search_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.
     return root
 
 
-def _tiles(members: DataFrame, group: str, weight, most: int) -> DataFrame:
-    """Deal each group's members into tiles so that any two meet in one; most groups are one tile."""
-    totals = members.groupBy(group).agg(weight.alias("__total")).where(F.col("__total") > most).checkpoint()
-    blocks = F.ceil(F.coalesce("__total", F.lit(1)) / most).cast("int")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("__blocks")).cast("int")
-    return (members.join(totals, group, "left").withColumn("__blocks", blocks).withColumn("__own", block)
-            .withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1)))
-            .withColumn("__tile", F.least("__own", "__other") * F.col("__blocks") + F.greatest("__own", "__other"))
-            .drop("__total", "__blocks", "__own", "__other"))
+def _tiles(members: DataFrame, blocks: Column) -> DataFrame:
+    """Cut each group into ``blocks`` (rounded up) and deal it into tiles, so that any two members meet in one."""
+    n = F.ceil(blocks).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    return (members.withColumn("__other", F.explode(F.sequence(F.lit(0), n - 1)))
+            .withColumn("__tile", F.least(own, "__other") * n + F.greatest(own, "__other")).drop("__other"))
 
 
 def _links(tiles: DataFrame, group: str, make: Callable[[list[tuple]], Callable], *columns: str) -> DataFrame:
@@ -130,8 +127,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     bounded(spark)
     shared_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    classes, bits = frequency_classes(docs, words)
-    order = spark.sparkContext.broadcast(classes)
+    order = spark.sparkContext.broadcast(frequency_classes(docs, words))
 
     def sketch(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         sizes, keys, fragments, first = [], [], [], []
@@ -139,7 +135,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             sizes.append(len(s))
             keys.append(np.array([mix(s).sum(), mix(~s).sum()], np.uint64).tobytes())
             fragments.append(_fragment_sizes(s).tobytes())
-            ranked = (order.value[(s >> np.uint64(64 - bits)).astype(np.int64)] << TO_FRAGMENT) | (s >> np.uint64(6))
+            ranked = (order.value[(s >> TO_CELL).astype(np.int64)] << np.uint64(58)) | (s >> np.uint64(6))
             take = len(s) + 1 - -(-percent * len(s) // 100) if len(s) else 0
             first.append(np.sort(np.partition(ranked, take - 1)[:take]).view(np.int64) if take else ranked.view(np.int64))
         return {"n_shingles": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()), "fragments": pa.array(fragments, pa.binary()),
@@ -149,33 +145,43 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     same = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     single = sketches.join(same.select("doc_id"), "doc_id", "left_semi")  # one document for each different set
 
-    meets = single.select("doc_id", F.explode("first").alias("shingle"))
-    met = meets.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who")).where("n > 1")
-    met = met.groupBy("n", "who").agg(F.min("shingle").alias("shingle")).select("shingle").checkpoint()  # once for the same documents
-    candidates = meets.join(met, "shingle").join(single.select("doc_id", "n_shingles", "fragments"), "doc_id")
+    at_shingle = Window.partitionBy("shingle")
+    meets = (single.select("doc_id", F.explode("first").alias("shingle"))
+             .select("*", F.count("*").over(at_shingle).alias("n"), F.bit_xor(F.xxhash64("doc_id")).over(at_shingle).alias("who"))
+             .where("n > 1").checkpoint())
+    once = meets.groupBy("n", "who").agg(F.min("shingle").alias("shingle")).select("shingle")  # the same documents needn't meet again
+    candidates = meets.select("doc_id", "shingle", "n").join(once, "shingle").join(sketches.select("doc_id", "n_shingles", "fragments"), "doc_id")
 
     def may_link(rows: list[tuple]) -> Callable:
         sizes = np.array([r[0] for r in rows])
-        parts = np.frombuffer(b"".join(r[1] for r in rows), np.uint16).reshape(-1, FRAGMENTS)
-        full = parts.max(1) == 65535  # cut off: no bound
+        parts = np.frombuffer(b"".join(r[1] for r in rows), np.uint8).reshape(-1, FRAGMENTS)
+        full = parts.max(1) == 255  # cut off: no bound
 
         def linked(item: int, rest: np.ndarray) -> np.ndarray:
             most = np.minimum(parts[item], parts[rest]).sum(1, dtype=np.int64)
             return (most >= _enough(sizes[rest], sizes[item], percent)) | full[item] & full[rest]
         return linked
 
-    maybe = _links(_tiles(candidates, "shingle", F.count("*"), TILE_DOCS), "shingle", may_link, "n_shingles", "fragments")
-    groups = connected_components(maybe, "doc_id", "root").select(F.col("node").alias("doc_id"), F.col("component").alias("family")).checkpoint()
+    maybe = _links(_tiles(candidates, F.col("n") / TILE_DOCS), "shingle", may_link, "n_shingles", "fragments")
+    groups = connected_components(maybe, "doc_id", "root").select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    groups = groups.join(sketches.select("doc_id", "n_shingles"), "doc_id").checkpoint()
+    total = groups.groupBy("family").agg(F.sum("n_shingles").alias("total")).checkpoint()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
+    taken = np.zeros(SLOTS, bool)
+    taken[groups.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    wanted = spark.sparkContext.broadcast(taken)
 
-    def whole(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        return {"shingles": pa.array([s.tobytes() for s in _sets(batch["text"], words)], pa.binary())}
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.value[batch["slot"].to_numpy()])).select(["doc_id", "text"])
 
-    members = add_columns(docs.join(groups, "doc_id"), whole, shingles="binary").drop("text")
+    texts = docs.withColumn("slot", slot).mapInArrow(grouped, "doc_id long, text string")  # spares most texts the shuffle
+    members = texts.join(groups.join(total, "family"), "doc_id")
 
     def do_link(rows: list[tuple]) -> Callable:
-        sets = [np.frombuffer(r[0], np.uint64) for r in rows]
+        sets = list(_sets(pa.array([r[0] for r in rows], pa.string()), words))
         sizes = np.array([len(s) for s in sets])
-        flat, parts = np.concatenate(sets), np.stack([_fragment_sizes(s) for s in sets]).astype(np.int64)
+        flat, parts = np.concatenate(sets), np.stack([np.bincount((s >> TO_FRAGMENT).astype(np.int64), minlength=FRAGMENTS) for s in sets])
         names, flat = np.unique(flat, return_inverse=True)
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         begins = starts[:, None] + np.cumsum(parts, 1) - parts  # of each fragment in each set
@@ -202,7 +208,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             return out
         return linked
 
-    links = _links(_tiles_by_size(members), "family", do_link, "shingles")
+    links = _links(_tiles(members, F.col("total") / TILE_SHINGLES), "family", do_link, "text")
     components = connected_components(links, "doc_id", "root")
     joined = same.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")).checkpoint()
@@ -210,11 +216,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _tiles_by_size(members: DataFrame) -> DataFrame:
-    members = members.checkpoint()
-    return _tiles(members, "family", F.sum(F.length("shingles") / 8), TILE_SHINGLES)
-
-
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents say nearly the same: three-word shingles that overlap by nine tenths."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=90)
