@@ -49,14 +49,16 @@ def _feistel(number: Column, side: int, seed: int) -> Column:
 def _longest_walk(spark: SparkSession, rows: int, side: int, seed: int) -> int:
     """How often the network must be applied at most until a number lies below ``rows`` again.
 
-    Only the fewer than 2*side+1 numbers from ``rows`` up can prolong a walk, so these are walked.
+    Only the fewer than 2*side+1 numbers from ``rows`` up can prolong a walk, so these are walked
+    until no more of them come back; the others go round among themselves, and no walk meets them.
     """
-    walks, outside = 1, spark.range(rows, side * side)
-    while True:
+    walks, outside, left = 1, spark.range(rows, side * side), side * side - rows
+    while left:
         outside = outside.select(_feistel(F.col("id"), side, seed).alias("id")).where(F.col("id") >= rows)
-        if outside.isEmpty():
-            return walks + 1
-        walks += 1
+        before, left, walks = left, outside.count(), walks + 1
+        if left == before:
+            break
+    return walks
 
 
 def permute(spark: SparkSession, number: Column, rows: int, seed: int) -> Column:
