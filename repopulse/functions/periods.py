@@ -103,10 +103,7 @@ def spine_labels(start, as_of, grain: str) -> Column:
     return F.array_distinct(F.transform(days, lambda d: period_label(d, grain)))
 
 
-def spine_length_bound(start, as_of) -> int:
-    """Upper bound on the number of spine labels: one per day of the range."""
-    first, last = as_date(start), as_date(as_of)
-    return max((last - first).days, 0) + 1
+
 
 
 @functools.lru_cache(maxsize=64)

@@ -23,11 +23,6 @@ def commits_since(commits: DataFrame, cutoff, keys: Sequence[str] = ("repo",)) -
     )
 
 
-def with_period(df: DataFrame, ts: str, grain: str, name: str = "period") -> DataFrame:
-    """Label each row with the period of ``ts``."""
-    return df.withColumn(name, period_label(ts, grain))
-
-
 def commit_activity(commits: DataFrame, grain: str, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct commit hashes and distinct non-NULL authors per period.
 
@@ -79,7 +74,7 @@ def actor_frames(commits: DataFrame, grain: str, start, as_of, keys: Sequence[st
         .select(*keys, "author_id", period_label("author_date", grain).alias("period"))
         .distinct()
     )
-    return active.join(broadcast_spine(spine, start, as_of), "period", "inner")
+    return active.join(broadcast_spine(spine), "period", "inner")
 
 
 def actor_periods(commits: DataFrame, grain: str, start, as_of, keys: Sequence[str] = ()) -> DataFrame:

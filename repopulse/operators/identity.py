@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repopulse.session import shared_dir
+from repopulse.operators.graph import connected_components
 
+ASCII_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Address patterns (SQL LIKE, ASCII case ignored) that identify the organisation's people.
 ORG_EMAIL_PATTERNS = ("%quarrywork.example", "%quarry%")
 
@@ -45,47 +46,25 @@ def org_identities(authors: DataFrame, patterns: Sequence[str] = ORG_EMAIL_PATTE
 
 
 def identity_links(authors: DataFrame) -> DataFrame:
-    """Edges from each identity to the attributes it shares: exact name, lower-cased email.
+    """Edges from each identity to the attributes it shares: exact name, email with A-Z lower-cased.
 
     The graph is bipartite (identities and attribute values), so a name used
     by many identities adds one edge per identity rather than all pairs.
     """
     name = F.when(F.col("name").isNotNull() & (F.col("name") != ""), F.concat(F.lit("n:"), F.col("name")))
-    email = F.when(F.col("email").isNotNull() & (F.col("email") != ""), F.concat(F.lit("e:"), F.lower("email")))
+    email = F.when(F.col("email").isNotNull() & (F.col("email") != ""), F.concat(F.lit("e:"), F.translate("email", ASCII_CAPITALS, ASCII_CAPITALS.lower())))
     return authors.select("id", F.explode(F.array_compact(F.array(name, email))).alias("attr"))
 
 
-def identity_clusters(authors: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
-    """Connected components of identities linked by shared names or emails.
+def identity_clusters(authors: DataFrame) -> DataFrame:
+    """Connected components of identities linked by shared names or emails, over any number of hops.
 
-    Minimum-label propagation on the bipartite identity-attribute graph: each
-    round, every attribute takes the smallest label of its identities and
-    every identity the smallest label of its attributes, both as aggregations.
-    Rounds repeat until no label changes (a count is the only action); the
-    lineage is cut with ``checkpoint()`` every few rounds, so a lost executor
-    recomputes from the last checkpoint. ``cluster_id`` is the smallest id of
-    the component, ``cluster_size`` its number of identities.
+    ``cluster_id`` is the smallest id of the component, ``cluster_size`` its number of identities.
     """
-    shared_dir(authors.sparkSession)
     ids = authors.select("id").distinct()
-    links = identity_links(authors).distinct().checkpoint()
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    previous = None
-    for rnd in range(1, max_rounds + 1):
-        attr_label = links.join(labels, "id").groupBy("attr").agg(F.min("label").alias("alabel"))
-        proposed = links.join(attr_label, "attr").groupBy("id").agg(F.min("alabel").alias("plabel"))
-        updated = (
-            labels.join(proposed, "id", "left")
-            .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label"),
-                    (F.coalesce(F.col("plabel"), F.col("label")) < F.col("label")).alias("_changed"))
-        )
-        updated = updated.checkpoint() if rnd % checkpoint_every == 0 else updated.cache()
-        changed = updated.where("_changed").count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "cluster_size")
+    links = identity_links(authors).select(F.concat(F.lit("a:"), "id").alias("identity"), "attr")  # "a:" sorts before attributes
+    found = connected_components(links, "identity", "attr").where(F.col("node").startswith("a:")).select(
+        F.substring("node", 3, 2**31 - 1).alias("id"), F.substring("component", 3, 2**31 - 1).alias("cluster_id"))
+    labels = ids.join(found, "id", "left").select("id", F.coalesce("cluster_id", "id").alias("cluster_id")).checkpoint()
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()  # so that the join can split a hot cluster
+    return labels.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")

@@ -21,11 +21,6 @@ def non_draft(prs: DataFrame) -> DataFrame:
     return prs.where(F.col("draft").eqNullSafe(F.lit(False)))
 
 
-def resolved(df: DataFrame, ts: str) -> DataFrame:
-    """Rows whose ``ts`` (closed or merged time) is set."""
-    return df.where(F.col(ts).isNotNull())
-
-
 def current_issues(issues: DataFrame, keys: Sequence[str] = ("repo",),
                    columns: Sequence[str] = ("type", "created_at", "closed_at")) -> DataFrame:
     """Current state of each issue id (latest ``updated_at``), real issues only."""

@@ -7,10 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.functions.periods import as_date, spine_labels, spine_length_bound
-
-# A spine holds one label per day at most; broadcasting it is safe up to this many rows.
-BROADCAST_SPINE_ROWS = 1_000_000
+from repopulse.functions.periods import as_date, spine_labels
 
 
 def day_spine(spark: SparkSession, start, as_of) -> DataFrame:
@@ -44,8 +41,6 @@ def keyed_spine(key_rows: DataFrame, keys: Sequence[str], start, as_of, grain: s
     )
 
 
-def broadcast_spine(spine: DataFrame, start, as_of) -> DataFrame:
-    """Hint a broadcast of a spine whose size is bounded by its date range."""
-    if spine_length_bound(start, as_of) <= BROADCAST_SPINE_ROWS:
-        return F.broadcast(spine)
-    return spine
+def broadcast_spine(spine: DataFrame) -> DataFrame:
+    """Hint a broadcast of a spine whose size is bounded by its date range: one row a day at most."""
+    return F.broadcast(spine)

@@ -48,8 +48,8 @@ def ingest_release_downloads(spark: SparkSession, tables_dir: str, snapshots: st
     batch. Appending the same responses again appends them again.
     """
     prepare(spark)
-    snapshots = snapshots or output_dir(spark, "download-snapshots")
-    errors = errors or output_dir(spark, "download-snapshot-errors")
+    snapshots = snapshots or output_dir(spark, "download-snapshots", source=tables_dir)
+    errors = errors or output_dir(spark, "download-snapshot-errors", source=tables_dir)
     rows, rejected = snapshot_batch(read_table(spark, tables_dir, "release_responses"))
     append_snapshot(rows, snapshots)
     rejected.write.mode("append").parquet(errors)

@@ -45,7 +45,7 @@ def load_activity_exports(spark: SparkSession, tables_dir: str, out: str | None
     from the source and the rows found in the written table when read back.
     """
     prepare(spark)
-    root = out or output_dir(spark, "typed-tables")
+    root = out or output_dir(spark, "typed-tables", source=tables_dir)
     counts = []
     for name in tables:
         src = load_activity(spark, table_path(tables_dir, name, fmt), name, fmt)
@@ -68,7 +68,7 @@ def load_activity_exports(spark: SparkSession, tables_dir: str, out: str | None
 def dedupe_commits(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """One row per (repo, sha), written partitioned by repo; forks keep one row per repository."""
     prepare(spark)
-    target = out or output_dir(spark, "commits-deduplicated")
+    target = out or output_dir(spark, "commits-deduplicated", source=tables_dir)
     commits = read_table(spark, tables_dir, "commits")
     _write_partitioned(distinct_rows(commits, ["repo", "sha"]), target, "repo")
     return _read_written(spark, target, "commits")
@@ -77,7 +77,7 @@ def dedupe_commits(spark: SparkSession, tables_dir: str, out: str | None = None)
 def dedupe_stars(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """One row per (repo, user_id), written partitioned by repo."""
     prepare(spark)
-    target = out or output_dir(spark, "stars-deduplicated")
+    target = out or output_dir(spark, "stars-deduplicated", source=tables_dir)
     stars = read_table(spark, tables_dir, "stars")
     _write_partitioned(distinct_rows(stars, ["repo", "user_id"]), target, "repo")
     return _read_written(spark, target, "stars").select("repo", "user_id", "starred_at")
@@ -126,17 +126,17 @@ def read_current_state(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def merge_issue_fetches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Merge every issue fetch into the current-state issue table: one row per id."""
+    """Merge every issue fetch into the current-state issue table of this input: one row per id."""
     prepare(spark)
-    root = root or output_dir(spark, "issues-current", fresh=True)
+    root = root or output_dir(spark, "issues-current", source=tables_dir)
     path = merge_current_state(spark, read_table(spark, tables_dir, "issues"), root, "issues")
     return _read_written(spark, path, "issues")
 
 
 def merge_pull_request_fetches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Merge every pull-request fetch into the current-state PR table: one row per id."""
+    """Merge every pull-request fetch into the current-state PR table of this input: one row per id."""
     prepare(spark)
-    root = root or output_dir(spark, "pull-requests-current", fresh=True)
+    root = root or output_dir(spark, "pull-requests-current", source=tables_dir)
     path = merge_current_state(spark, read_table(spark, tables_dir, "pull_requests"), root, "pull_requests")
     return _read_written(spark, path, "pull_requests")
 
@@ -148,7 +148,7 @@ def quarantine_invalid_lifecycles(spark: SparkSession, tables_dir: str, out: str
     one row per (source row, broken rule). Returns the quarantine table.
     """
     prepare(spark)
-    root = out or output_dir(spark, "lifecycle-quarantine")
+    root = out or output_dir(spark, "lifecycle-quarantine", source=tables_dir)
     issues = read_table(spark, tables_dir, "issues")
     prs = read_table(spark, tables_dir, "pull_requests")
     _write_partitioned(issues.where(~violates_any(False)), f"{root}/clean/issues", "repo")

@@ -66,14 +66,6 @@ ACTOR_PERIODS_WEEKLY_SQL = (
     "LEFT JOIN active a ON a.repo = r.repo AND a.period = s.period"
 )
 
-RECURRENT_COMMITTERS_WEEKLY_SQL = (
-    f"WITH {WEEK_SPINE}, ap AS (SELECT DISTINCT c.repo, s.period, s.frame, c.author_id FROM "
-    f"(SELECT repo, author_id, {_lbl('author_date')} AS period FROM {_SINCE} WHERE author_id IS NOT NULL) c "
-    "JOIN spine s ON s.period = c.period) "
-    "SELECT b.repo, b.period, count(*) AS recurrent FROM ap a JOIN ap b "
-    "ON a.repo = b.repo AND a.author_id = b.author_id AND b.frame = a.frame + 1 GROUP BY b.repo, b.period"
-)
-
 ONLY_ISSUES_SQL = "SELECT * FROM issues WHERE type = 'issue'"
 NON_DRAFT_PRS_SQL = "SELECT * FROM pull_requests WHERE draft = false"
 

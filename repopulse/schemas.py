@@ -113,7 +113,7 @@ RELEASES_DATA = T.StructType([
 ])
 RESPONSE_BODY = T.StructType([
     T.StructField("data", RELEASES_DATA),
-    T.StructField("errors", T.ArrayType(T.StructType([T.StructField("message", T.StringType())]))),
+    T.StructField("errors", T.ArrayType(T.StringType())),
 ])
 
 # Report columns in output order, with their types.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -24,7 +24,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,12 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
     return scratch
 
 
-def output_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
+def output_dir(spark: SparkSession, name: str, fresh: bool = False, source: str | None = None) -> str:
     """A folder for one job's output below the shared folder.
 
-    With ``fresh`` the folder name is made unique, so a run never reuses (or
-    has to delete) an earlier run's files.
+    With ``source``, the path of the job's input, each input has a folder of
+    its own, the same in every run. With ``fresh`` the folder name is unique,
+    so a run never reuses (or has to delete) an earlier run's files.
     """
     base = shared_dir(spark)
     leaf = f"{name}-{uuid.uuid4().hex[:12]}" if fresh else name
-    return os.path.join(base, "repopulse", leaf) if "://" not in base else f"{base}/repopulse/{leaf}"
+    if source:
+        leaf = f"{leaf}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{base}/repopulse/{leaf}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repopulse.schemas import RESPONSE_BODY
 
@@ -18,12 +19,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A response is rejected (``data`` NULL, ``error`` set) when the status is
     not 200, the body is not valid JSON, the body carries a non-empty
     ``errors`` array (the first message is the error, even next to data), or
-    ``data`` is NULL or missing. Parsing uses ``from_json`` with the declared
-    payload schema; a body that does not parse yields NULL instead of failing.
+    ``data`` is NULL or missing. The body is parsed as the only element of an
+    array, so text after the document makes it invalid.
     """
-    parsed = F.from_json(F.col("body"), RESPONSE_BODY, {"mode": "PERMISSIVE"})
-    valid_json = F.col("_p").isNotNull() & F.col("body").isNotNull() & F.expr("try_parse_json(body)").isNotNull()
-    first_error = F.get(F.col("_p.errors"), 0)["message"]
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(RESPONSE_BODY), {"mode": "PERMISSIVE"})
+    valid_json = F.coalesce(F.size("_all") == 1, F.lit(False))
+    first = F.get(F.col("_p.errors"), 0)
+    first_error = F.coalesce(F.get_json_object(first, "$.message"), first)
     has_errors = F.coalesce(F.size(F.col("_p.errors")) > 0, F.lit(False))
     error = (
         F.when(F.col("status") != 200, F.concat(F.lit("unexpected status "), F.col("status").cast("string")))
@@ -33,7 +35,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     others = [c for c in responses.columns if c not in ("status", "body")]
     return (
-        responses.withColumn("_p", F.when(F.col("status") == 200, parsed))
+        responses.withColumn("_all", F.when(F.col("status") == 200, parsed)).withColumn("_p", F.get("_all", F.lit(0)))
         .withColumn("error", error)
         .select(*others, "status", F.when(F.col("error").isNull(), F.col("_p.data")).alias("data"), "error")
     )

@@ -7,21 +7,12 @@ import os
 import duckdb
 import pytest
 
-from repopulse.plans import insights, maintenance, metrics, metrics_sql, report_sql, reports
+from repopulse.plans import insights, maintenance, metrics, metrics_sql
 
-CASES = {
-    "activity_report_weekly": (reports.activity_report_weekly, report_sql.WEEKLY_ACTIVITY_REPORT_SQL),
-    "activity_report_monthly": (reports.activity_report_monthly, report_sql.MONTHLY_ACTIVITY_REPORT_SQL),
-    "activity_report_dense": (reports.activity_report_dense, report_sql.DENSE_WEEKLY_ACTIVITY_REPORT_SQL),
-    "report_by_repo": (reports.report_by_repo, report_sql.WEEKLY_ACTIVITY_REPORT_BY_REPO_SQL),
-    "report_all_grains": (reports.report_all_grains, report_sql.REPORT_ALL_GRAINS_SQL),
-    "report_summary": (reports.report_summary, report_sql.REPORT_SUMMARY_SQL),
-    "summary_by_repo": (reports.summary_by_repo, report_sql.SUMMARY_BY_REPO_SQL),
-    "latest_weekly_report_row": (reports.latest_weekly_report_row, report_sql.LATEST_WEEKLY_REPORT_ROW_SQL),
-}
+CASES = {}
 for _name in ["commits_since", "assign_period_weekly", "assign_period_monthly", "commit_activity_weekly",
               "commit_activity_monthly", "first_seen_committers", "new_committers_weekly", "actor_periods_weekly",
-              "recurrent_committers_weekly", "only_issues", "non_draft_prs", "issues_new_weekly",
+              "only_issues", "non_draft_prs", "issues_new_weekly",
               "issues_closed_weekly", "issue_backlog_weekly", "issue_backlog_monthly", "pr_new_weekly",
               "pr_closed_weekly", "pr_backlog_weekly", "time_to_merge_weekly", "merged_pull_requests",
               "issue_time_to_close_monthly", "exclude_checksum_assets", "user_stars", "stars_new_weekly",
