@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from repopulse.llm.batches import add_columns, read_table
 
-MOST_WORDS_KEPT = 400_000
+MOST_WORDS_KEPT = 200_000
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 
