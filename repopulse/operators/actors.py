@@ -111,6 +111,30 @@ def recurrent_actors(frames: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def distinct_commits(commits: DataFrame, grain: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Distinct commit hashes per period: ``keys, period, commits``."""
+    keys = list(keys)
+    return commits.groupBy(*keys, period_label("author_date", grain).alias("period")).agg(F.count_distinct("sha").alias("commits"))
+
+
+def actor_activity(commits: DataFrame, grain: str, start, as_of, keys: Sequence[str] = ()) -> DataFrame:
+    """Active, new and recurrent authors per period, all from one scan of ``commits``.
+
+    The figures equal those of ``commit_activity``, ``new_actors`` and ``recurrent_actors``: the NULL
+    author counts as new once, and never as active or recurrent. Commits are reduced to one row
+    per (keys, author, period) first, so an author's window holds at most one row per period.
+    """
+    keys = list(keys)
+    spine = keyed_spine(commits.sparkSession.range(1), [], start, as_of, grain)
+    periods = commits.select(*keys, "author_id", period_label("author_date", grain).alias("period")).distinct()
+    w = Window.partitionBy(*keys, "author_id").orderBy("period")
+    known = F.col("author_id").isNotNull()
+    rows = periods.join(broadcast_spine(spine), "period", "left").select(
+        *keys, "period", known.alias("active"), F.lag("period").over(w).isNull().alias("new"),
+        (known & (F.lag("frame").over(w) == F.col("frame") - 1)).alias("recurrent"))
+    return rows.groupBy(*keys, "period").agg(*[F.count_if(c).alias(c) for c in ("active", "new", "recurrent")])
+
+
 def active_streaks(frames: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per (keys, author): active periods, the longest run of consecutive frames and where it ends.
 

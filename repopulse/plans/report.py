@@ -15,14 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.functions.periods import display_label
-from repopulse.operators.actors import (
-    actor_frames,
-    commit_activity,
-    commits_since,
-    first_seen,
-    new_actors,
-    recurrent_actors,
-)
+from repopulse.operators.actors import actor_activity, commits_since, distinct_commits
 from repopulse.operators.counters import (
     counter_peaks,
     downloads_total,
@@ -66,10 +59,9 @@ def metric_series(tables: Mapping[str, DataFrame], grain: str, start, as_of, com
     stars = user_stars(tables["stars"].select(*keys, "user_id", "starred_at"), tables["users"])
     assets = exclude_assets(tables["assets"].select(*keys, "asset_name", "download_count", "fetched_at"))
     return [
-        _series(commit_activity(commits, grain, keys), keys, {"commits": "commits", "committers": "committers"}),
-        _series(new_actors(first_seen(commits, grain, keys), keys), keys, {"new": "committers_new"}),
-        _series(recurrent_actors(actor_frames(commits, grain, start, as_of, keys), keys), keys,
-                {"recurrent": "committers_recurrent"}),
+        _series(distinct_commits(commits, grain, keys), keys, {"commits": "commits"}),
+        _series(actor_activity(commits, grain, start, as_of, keys), keys,
+                {"active": "committers", "new": "committers_new", "recurrent": "committers_recurrent"}),
         _series(lifecycle_activity(issues, grain, start, as_of, keys), keys,
                 {"new": "issues_new", "closed": "issues_closed",
                  "open_total": "issues_open_total", "closed_total": "issues_closed_total"}),
@@ -107,18 +99,17 @@ def activity_report(tables: Mapping[str, DataFrame], grain: str, start, as_of, c
     keys = list(keys)
     last = spine_as_of if spine_as_of is not None else as_of
     series = metric_series(tables, grain, start, last, commit_cutoff, keys)
-    if drop_starless:
-        base = series[-2].select(*keys, "period")
-    else:
+    kept = "stars_new"  # set only where there are stars
+    if not drop_starless:
         key_rows = _all_keys(tables, keys) if keys else tables["commits"].sparkSession.range(1)
-        base = keyed_spine(key_rows, keys, start, last, grain).select(*keys, "period")
-    combined = base.withColumn("_base", F.lit(1))
-    for s in series:
+        series.append(keyed_spine(key_rows, keys, start, last, grain).select(*keys, "period", F.lit(1).alias("_spine")))
+        kept = "_spine"
+    combined = series[0]
+    for s in series[1:]:
         combined = combined.unionByName(s, allowMissingColumns=True)
-    aggs = [F.max("_base").alias("_base")] + [F.max(m).alias(m) for m in METRIC_NAMES]
     report = (
-        combined.groupBy(*keys, "period").agg(*aggs)
-        .where(F.col("_base") == 1)
+        combined.groupBy(*keys, "period").agg(*[F.max(m).alias(m) for m in dict.fromkeys([*METRIC_NAMES, kept])])
+        .where(F.col(kept).isNotNull())
         .select(*keys, "period", *[F.coalesce(F.col(m), F.lit(0).cast(_TYPES[m])).alias(m) for m in METRIC_NAMES])
     )
     return report

@@ -75,6 +75,31 @@ ASSETS = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+RELEASES = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("repo", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("prerelease", T.BooleanType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
+
+def _events(item: str) -> T.StructType:
+    return T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("repo", T.StringType()),
+        T.StructField(item, T.LongType()),
+        T.StructField("event", T.StringType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("actor_id", T.LongType()),
+        T.StructField("created_at", T.TimestampType()),
+    ])
+
+
+ISSUE_EVENTS = _events("issue_id")
+PULL_REQUEST_EVENTS = _events("pull_request_id")
+
 RELEASE_RESPONSES = T.StructType([
     T.StructField("repo", T.StringType()),
     T.StructField("requested_at", T.TimestampType()),
@@ -90,6 +115,9 @@ TABLES: dict[str, T.StructType] = {
     "issues": ISSUES,
     "pull_requests": PULL_REQUESTS,
     "assets": ASSETS,
+    "releases": RELEASES,
+    "issue_events": ISSUE_EVENTS,
+    "pull_request_events": PULL_REQUEST_EVENTS,
     "release_responses": RELEASE_RESPONSES,
 }
 

@@ -35,3 +35,8 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return checked.select("grain", F.posexplode(zipped).alias("position", "_v")).select(
         "grain", F.col("position").cast("int").alias("position"), *[F.col(f"_v.{a}").alias(a) for a in arrays]
     )
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The headline figures of report documents and the time each was updated, one row per document."""
+    return spark.read.schema(REPORT_DOCUMENT).json(path).select("summary.*", "updated_at")

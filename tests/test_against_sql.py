@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from repopulse.plans import insights, maintenance, metrics, metrics_sql
+from repopulse.plans import health, health_sql, insights, maintenance, metrics, metrics_sql
 
 CASES = {}
 for _name in ["commits_since", "assign_period_weekly", "assign_period_monthly", "commit_activity_weekly",
@@ -25,8 +25,12 @@ for _name in ["match_emails", "author_aliases", "org_commit_share_weekly", "top_
 for _name in ["merge_issue_fetches", "merge_pull_request_fetches", "dedupe_commits", "dedupe_stars",
               "quarantine_invalid_lifecycles"]:
     CASES[_name] = (getattr(maintenance, _name), getattr(metrics_sql, f"{_name.upper()}_SQL"))
+for _name in ["bus_factor_by_repo", "contributor_overlap_by_repo", "issue_backlog_by_label", "reopen_rate_monthly",
+              "release_adoption_weekly", "release_activity"]:
+    CASES[_name] = (getattr(health, _name), getattr(health_sql, f"{_name.upper()}_SQL"))
 
-TABLES = ["commits", "issues", "pull_requests", "stars", "users", "assets", "raw_authors"]
+TABLES = ["commits", "issues", "pull_requests", "stars", "users", "assets", "raw_authors", "releases", "issue_events",
+          "pull_request_events"]
 
 
 def _norm(v):
