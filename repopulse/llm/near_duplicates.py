@@ -89,6 +89,17 @@ def search_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.
     return root
 
 
+def _numbered(hashes: np.ndarray) -> np.ndarray:
+    """The hashes' places in the order of the different ones, in half the memory of ``np.unique``."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    places = np.zeros(len(hashes), np.int32)
+    np.cumsum(hashes[1:] != hashes[:-1], out=places[1:])
+    out = np.empty_like(places)
+    out[order] = places
+    return out
+
+
 def _tiles(members: DataFrame, blocks: Column) -> DataFrame:
     """Cut each group into ``blocks`` (rounded up) and deal it into tiles, so that any two members meet in one."""
     n = F.ceil(blocks).cast("int")
@@ -181,11 +192,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def do_link(rows: list[tuple]) -> Callable:
         sets = list(_sets(pa.array([r[0] for r in rows], pa.string()), words))
         sizes = np.array([len(s) for s in sets])
-        flat, parts = np.concatenate(sets), np.stack([np.bincount((s >> TO_FRAGMENT).astype(np.int64), minlength=FRAGMENTS) for s in sets])
-        names, flat = np.unique(flat, return_inverse=True)
+        parts = np.stack([np.bincount((s >> TO_FRAGMENT).astype(np.int64), minlength=FRAGMENTS).astype(np.int32) for s in sets])
+        flat = np.concatenate(sets)
+        del sets
+        flat = _numbered(flat)
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        begins = starts[:, None] + np.cumsum(parts, 1) - parts  # of each fragment in each set
-        own = np.zeros(len(names), bool)
+        begins = (starts[:, None] + np.cumsum(parts, 1) - parts).astype(np.int32)  # of each fragment in each set
+        own = np.zeros(flat.max() + 1, bool)
 
         def linked(item: int, rest: np.ndarray) -> np.ndarray:
             out = np.zeros(len(rest), bool)

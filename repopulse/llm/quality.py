@@ -91,7 +91,7 @@ def train(sample: DataFrame) -> np.ndarray:
                 found = features(w)
                 for i, (a, b) in enumerate(zip(w.bounds[:-1], w.bounds[1:])):
                     index, count = np.unique(found[:, a:b], return_counts=True)
-                    rows.append((np.append(index, 1 << BITS), np.append(count * (SCALE / max(b - a, 1)), 1.0), labels[at + i]))
+                    rows.append((np.append(index, 1 << BITS).astype(np.int32), np.append(count * (SCALE / max(b - a, 1)), 1.0).astype(np.float32), labels[at + i]))
         if rows:
             weights = _train(rows)
             index = np.flatnonzero(weights)
