@@ -115,8 +115,9 @@ def _links(tiles: DataFrame, group: str, make: Callable[[list[tuple]], Callable]
         for _, members in groupby(rows, lambda r: r[:2]):
             members = list(members)
             if len(members) > 1:
-                ids = np.array([m[2] for m in members], np.int64)
-                root = search_links(len(ids), make([m[3:] for m in members]))
+                ids, values = np.array([m[2] for m in members], np.int64), [m[3:] for m in members]
+                members.clear()
+                root = search_links(len(ids), make(values))
                 other = root != np.arange(len(ids))
                 if other.any():
                     yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[root[other]])], ["doc_id", "root"])
@@ -190,7 +191,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = texts.join(groups.join(total, "family"), "doc_id")
 
     def do_link(rows: list[tuple]) -> Callable:
-        sets = list(_sets(pa.array([r[0] for r in rows], pa.string()), words))
+        texts = pa.array([r[0] for r in rows], pa.string())
+        rows.clear()  # the texts needn't stay in memory while their sets are compared
+        sets = list(_sets(texts, words))
+        del texts
         sizes = np.array([len(s) for s in sets])
         parts = np.stack([np.bincount((s >> TO_FRAGMENT).astype(np.int64), minlength=FRAGMENTS).astype(np.int32) for s in sets])
         flat = np.concatenate(sets)
