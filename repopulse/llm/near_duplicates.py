@@ -2,8 +2,9 @@
 
 The global shingle order puts frequent shingles last. Two similar sets share one of their first
 shingles, so documents meet by these, and stay candidates while the sizes of their fragments (the
-parts into which 64 ranges of shingle hashes cut a set) allow enough overlap. Groups of candidates
-then get their whole sets, and overlaps are counted fragment by fragment and summed per pair.
+parts into which ranges of shingle hashes cut a set) allow enough overlap. Large sets bring groups
+together by chance, so groups are split once more by finer fragments, two to four shingles each.
+What is left gets whole sets, and overlaps are counted fragment by fragment and summed per pair.
 Groups are searched from document to document, so that a linked pair inside a group that is already
 joined is never looked at. Equal sets are one candidate, and large groups are cut into tiles.
 """
@@ -23,8 +24,9 @@ from repopulse.llm.hashing import distinct, hash_words, mix, windows
 from repopulse.operators.graph import connected_components
 from repopulse.session import shared_dir
 
-FRAGMENTS = 128
-TO_FRAGMENT = np.uint64(57)
+FRAGMENT_BITS = 7
+FRAGMENTS = 1 << FRAGMENT_BITS
+TO_FRAGMENT = np.uint64(64 - FRAGMENT_BITS)
 #: Cells of shingle hashes whose frequencies are counted together.
 CELL_BITS = 16
 TO_CELL = np.uint64(64 - CELL_BITS)
@@ -32,6 +34,8 @@ TO_CELL = np.uint64(64 - CELL_BITS)
 SLOTS = 1 << 22
 #: Most documents, and most shingles, of a group that one tile takes from each of two blocks.
 TILE_DOCS, TILE_SHINGLES = 1500, 2_000_000
+#: The same where only the sizes of fragments are compared, which take at most half a byte a shingle.
+TILE_SIZES = 8_000_000
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -42,8 +46,9 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield distinct(hashes[a:b])
 
 
-def _fragment_sizes(shingles: np.ndarray) -> np.ndarray:
-    return np.minimum(np.bincount((shingles >> TO_FRAGMENT).astype(np.int64), minlength=FRAGMENTS), 255).astype(np.uint8)
+def _fragment_sizes(shingles: np.ndarray, bits: int = FRAGMENT_BITS) -> bytes:
+    """The sizes of a set's ``2 ** bits`` fragments, a byte each; 255 stands for all from there on."""
+    return np.minimum(np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
 def frequency_classes(docs: DataFrame, words: int) -> np.ndarray:
@@ -71,6 +76,33 @@ def _enough(sizes: np.ndarray, own: int, percent: int) -> np.ndarray:
     return -(-percent * (sizes + own) // (100 + percent))
 
 
+def possible_links(rows: list[tuple[int, bytes]], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Which sets, each given by its size and the sizes of its fragments, may overlap enough.
+
+    Sets may have different numbers of fragments, all powers of two. If one has twice as many as
+    the other, its neighbouring fragments are taken together; further apart, only set sizes count.
+    """
+    sizes, widths = np.array([r[0] for r in rows]), np.array([len(r[1]) for r in rows])
+    place, full, parts = np.zeros(len(rows), np.int64), np.zeros(len(rows), bool), {}
+    for width in np.unique(widths).tolist():
+        who = np.flatnonzero(widths == width)
+        place[who] = np.arange(len(who))
+        parts[width, width] = own = np.frombuffer(b"".join(rows[i][1] for i in who), np.uint8).reshape(-1, width)
+        parts[width, width // 2] = own[:, ::2].astype(np.uint16) + own[:, 1::2]
+        full[who] = own.max(1) == 255  # cut off: no bound
+
+    def linked(item: int, rest: np.ndarray) -> np.ndarray:
+        need, most = _enough(sizes[rest], sizes[item], percent), np.minimum(sizes[rest], sizes[item])
+        near, width = most >= need, int(widths[item])
+        for other in (width // 2, width, width * 2):
+            who = np.flatnonzero(near & (widths[rest] == other))
+            if len(who):
+                shared = min(width, other)
+                most[who] = np.minimum(parts[width, shared][place[item]], parts[other, shared][place[rest[who]]]).sum(1, dtype=np.int64)
+        return near & ((most >= need) | full[item] & full[rest])
+    return linked
+
+
 def search_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """For each of ``n`` items, the first item of its component; ``linked`` says which of some items one item links to."""
     root, waiting = np.arange(n), np.ones(n, bool)
@@ -142,18 +174,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     order = spark.sparkContext.broadcast(frequency_classes(docs, words))
 
     def sketch(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        sizes, keys, fragments, first = [], [], [], []
+        sizes, keys, fragments, fine, first = [], [], [], [], []
         for s in _sets(batch["text"], words):
             sizes.append(len(s))
             keys.append(np.array([mix(s).sum(), mix(~s).sum()], np.uint64).tobytes())
-            fragments.append(_fragment_sizes(s).tobytes())
+            fragments.append(_fragment_sizes(s))
+            bits = (len(s) // 4).bit_length()
+            fine.append(_fragment_sizes(s, bits) if bits > FRAGMENT_BITS else None)
             ranked = (order.value[(s >> TO_CELL).astype(np.int64)] << np.uint64(58)) | (s >> np.uint64(6))
             take = len(s) + 1 - -(-percent * len(s) // 100) if len(s) else 0
             first.append(np.sort(np.partition(ranked, take - 1)[:take]).view(np.int64) if take else ranked.view(np.int64))
         return {"n_shingles": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()), "fragments": pa.array(fragments, pa.binary()),
-                "first": pa.array(first, pa.list_(pa.int64()))}
+                "fine": pa.array(fine, pa.binary()), "first": pa.array(first, pa.list_(pa.int64()))}
 
-    sketches = add_columns(docs, sketch, n_shingles="bigint", set_key="binary", fragments="binary", first="array<bigint>").drop("text").checkpoint()
+    sketches = add_columns(docs, sketch, n_shingles="bigint", set_key="binary", fragments="binary", fine="binary", first="array<bigint>").drop("text").checkpoint()
     same = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     single = sketches.join(same.select("doc_id"), "doc_id", "left_semi")  # one document for each different set
 
@@ -165,19 +199,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     candidates = meets.select("doc_id", "shingle", "n").join(once, "shingle").join(sketches.select("doc_id", "n_shingles", "fragments"), "doc_id")
 
     def may_link(rows: list[tuple]) -> Callable:
-        sizes = np.array([r[0] for r in rows])
-        parts = np.frombuffer(b"".join(r[1] for r in rows), np.uint8).reshape(-1, FRAGMENTS)
-        full = parts.max(1) == 255  # cut off: no bound
+        return possible_links(rows, percent)
 
-        def linked(item: int, rest: np.ndarray) -> np.ndarray:
-            most = np.minimum(parts[item], parts[rest]).sum(1, dtype=np.int64)
-            return (most >= _enough(sizes[rest], sizes[item], percent)) | full[item] & full[rest]
-        return linked
+    def families(links: DataFrame) -> DataFrame:
+        """The groups that links make, each document with the ``weight`` of its group."""
+        groups = connected_components(links, "doc_id", "root").select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+        groups = groups.join(sketches.select("doc_id", "n_shingles"), "doc_id").checkpoint()
+        return groups.join(groups.groupBy("family").agg(F.sum(F.greatest("n_shingles", F.lit(4 * FRAGMENTS))).alias("weight")), "family")
 
     maybe = _links(_tiles(candidates, F.col("n") / TILE_DOCS), "shingle", may_link, "n_shingles", "fragments")
-    groups = connected_components(maybe, "doc_id", "root").select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    groups = groups.join(sketches.select("doc_id", "n_shingles"), "doc_id").checkpoint()
-    total = groups.groupBy("family").agg(F.sum("n_shingles").alias("total")).checkpoint()
+    sized = families(maybe).join(sketches.select("doc_id", F.coalesce("fine", "fragments").alias("fragments")), "doc_id")
+    groups = families(_links(_tiles(sized, F.col("weight") / TILE_SIZES), "family", may_link, "n_shingles", "fragments")).checkpoint()
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
     taken = np.zeros(SLOTS, bool)
     taken[groups.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
@@ -188,7 +220,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             yield batch.filter(pa.array(wanted.value[batch["slot"].to_numpy()])).select(["doc_id", "text"])
 
     texts = docs.withColumn("slot", slot).mapInArrow(grouped, "doc_id long, text string")  # spares most texts the shuffle
-    members = texts.join(groups.join(total, "family"), "doc_id")
+    members = texts.join(groups, "doc_id")
 
     def do_link(rows: list[tuple]) -> Callable:
         texts = pa.array([r[0] for r in rows], pa.string())
@@ -225,7 +257,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             return out
         return linked
 
-    links = _links(_tiles(members, F.col("total") / TILE_SHINGLES), "family", do_link, "text")
+    links = _links(_tiles(members, F.col("weight") / TILE_SHINGLES), "family", do_link, "text")
     components = connected_components(links, "doc_id", "root")
     joined = same.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")).checkpoint()

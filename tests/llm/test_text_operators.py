@@ -101,6 +101,33 @@ def test_large_groups_are_searched_in_tiles(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def test_fragment_sizes_never_refuse_a_link_and_part_large_sets():
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in (3, 90, 510, 513, 1000, 1030, 5000, 40_000):
+        base = rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2)
+        sets += [base, base[:-(-size * 4 // 5)], np.append(base[size // 9:], base[:1] + np.uint64(1)), base[:size // 2]]
+    sets.append(sets[-4] >> np.uint64(9))  # all in one fragment, whose size is cut off
+    sets.append(sets[-1][:-5])
+    for fine in (False, True):
+        rows = [(len(s), near_duplicates._fragment_sizes(s, max(7, (len(s) // 4).bit_length() if fine else 7))) for s in sets]
+        linked = near_duplicates.possible_links(rows, 80)
+        found = [linked(i, np.arange(len(sets))) for i in range(len(sets))]
+        for i, j in combinations(range(len(sets)), 2):
+            shared = len(np.intersect1d(sets[i], sets[j]))
+            if 100 * shared >= 80 * (len(sets[i]) + len(sets[j]) - shared):
+                assert found[i][j] and found[j][i]
+    assert not found[16][20]  # 1,000 and 1,030 unrelated shingles
+
+
+def test_long_documents_that_share_a_passage_are_not_copies(spark):
+    # Texts made up for the test: long runs of numbers with a common passage, and two near copies among them.
+    texts = [" ".join(map(str, range(1000 * i, 1000 * i + 1500 + 20 * i))) for i in range(0, 40, 2)]
+    texts = [f"{PROSE} {t}" for t in texts] + [f"{texts[3]} and more", f"so {texts[7]}"]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(20)} | {20: 3, 21: 7}
+
+
 def test_contamination_equals_a_search_for_every_window(spark, docs, none):
     items = [(1, PROSE), (2, "One, two!"), (3, None), (4, "..."), (5, PROSE), (None, "c'est l'ete")]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
