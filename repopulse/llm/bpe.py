@@ -132,7 +132,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         tokenizer = _shared(content)
-        ids = [tokenizer.encode(t or "") for t in batch["text"].to_pylist()]
+        ids = [tokenizer.encode(t.as_py() or "") for t in batch["text"]]  # one text at a time is a Python string
         return {"token_ids": pa.array(ids, pa.binary()), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())}
 
     return add_columns(docs, make, token_ids="binary", n_tokens="bigint")
@@ -144,7 +144,7 @@ def decode(tokens: DataFrame, tokenizer_file: str, into: str = "decoded") -> Dat
 
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         tokenizer = _shared(content)
-        return {into: pa.array([tokenizer.decode(x or b"") for x in batch["token_ids"].to_pylist()], pa.string())}
+        return {into: pa.array([tokenizer.decode(x.as_py() or b"") for x in batch["token_ids"]], pa.string())}
 
     return add_columns(tokens, make, **{into: "string"})
 

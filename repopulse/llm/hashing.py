@@ -53,14 +53,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int, known: dict = {}) -> tuple[np.ndarray, np.ndarray]:  # kept from call to call
-    if len(known.get("up", ())) < n:
-        size = max(n, BLOCK_BYTES * 2)
-        for name, base in (("up", STEP), ("down", STEP_INVERSE)):
-            factors = np.full(size, base)
-            factors[0] = 1
-            known[name] = np.multiply.accumulate(factors)
-    return known["up"], known["down"]
+def _powers(n: int, kept: list[np.ndarray] = []) -> list[np.ndarray]:
+    """At least ``n`` powers of ``STEP`` and of its inverse. A block's are kept from call to call, a longer text's aren't."""
+    if kept and n <= len(kept[0]):
+        return kept
+    made = []
+    for base in (STEP, STEP_INVERSE):
+        factors = np.full(max(n, BLOCK_BYTES + 1), base)
+        factors[0] = 1
+        made.append(np.multiply.accumulate(factors))
+    if n <= BLOCK_BYTES + 1:
+        kept += made
+    return made
 
 
 def _hash_block(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
