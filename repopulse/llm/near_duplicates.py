@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from repopulse.llm.batches import add_columns, bounded, read_table
 from repopulse.llm.hashing import distinct, hash_words, mix, windows
-from repopulse.operators.graph import connected_components
+from repopulse.operators.graph import connected_components, with_least
 from repopulse.session import shared_dir
 
 FRAGMENT_BITS = 7
@@ -135,42 +135,44 @@ def _numbered(hashes: np.ndarray) -> np.ndarray:
 def _tiles(members: DataFrame, blocks: Column) -> DataFrame:
     """Cut each group into ``blocks`` (rounded up) and deal it into tiles, so that any two members meet in one."""
     n = F.ceil(blocks).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    own = F.pmod(F.xxhash64("row"), n).cast("int")
     return (members.withColumn("__other", F.explode(F.sequence(F.lit(0), n - 1)))
             .withColumn("__tile", F.least(own, "__other") * n + F.greatest(own, "__other")).drop("__other"))
 
 
 def _links(tiles: DataFrame, group: str, make: Callable[[list[tuple]], Callable], *columns: str) -> DataFrame:
-    """Search every tile; ``doc_id`` and ``root`` of those that link to another."""
+    """Search every tile; ``row`` and ``root`` of those that link to another. A repeated ``row`` counts once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for b in batches for r in zip(*(b[c].to_pylist() for c in (group, "__tile", "doc_id", *columns))))
+        rows = (r for b in batches for r in zip(*(b[c].to_pylist() for c in (group, "__tile", "row", *columns))))
         for _, members in groupby(rows, lambda r: r[:2]):
-            members = list(members)
+            members = list({m[2]: m for m in members}.values())
             if len(members) > 1:
                 ids, values = np.array([m[2] for m in members], np.int64), [m[3:] for m in members]
                 members.clear()
                 root = search_links(len(ids), make(values))
                 other = root != np.arange(len(ids))
                 if other.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[root[other]])], ["doc_id", "root"])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[root[other]])], ["row", "root"])
 
     keys = [group, "__tile"]
-    return (tiles.select(*keys, "doc_id", *columns).repartition(*keys).sortWithinPartitions(*keys, "doc_id")
-            .mapInArrow(run, "doc_id long, root long").distinct())
+    return (tiles.select(*keys, "row", *columns).repartition(*keys).sortWithinPartitions(*keys, "row")
+            .mapInArrow(run, "row long, root long").distinct())
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, unique integer; ``text``).
+def _text_key() -> Column:
+    """Tells apart different texts that stand under the same ``doc_id``."""
+    return F.xxhash64("text")
 
-    Words stand between ASCII white space and are lower-cased in A-Z. Two documents link if their
-    sets of ``words``-word shingles overlap by ``percent`` of their union or more; a component is
-    all that links reach, and its id the smallest ``doc_id`` in it. A text of fewer words is one
-    shingle; null, and texts without words, have none and link with nothing.
+
+def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The result of ``near_duplicates`` with each row's ``text_key``, and ``first`` for one row of each component.
+
+    Rows are told apart by a number of their own, since a ``doc_id`` may stand in several.
     """
     spark = docs.sparkSession
     bounded(spark)
     shared_dir(spark)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", _text_key().alias("text_key"))
     order = spark.sparkContext.broadcast(frequency_classes(docs, words))
 
     def sketch(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -187,28 +189,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return {"n_shingles": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()), "fragments": pa.array(fragments, pa.binary()),
                 "fine": pa.array(fine, pa.binary()), "first": pa.array(first, pa.list_(pa.int64()))}
 
-    sketches = add_columns(docs, sketch, n_shingles="bigint", set_key="binary", fragments="binary", fine="binary", first="array<bigint>").drop("text").checkpoint()
-    same = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-    single = sketches.join(same.select("doc_id"), "doc_id", "left_semi")  # one document for each different set
+    sketches = (add_columns(docs, sketch, n_shingles="bigint", set_key="binary", fragments="binary", fine="binary", first="array<bigint>")
+                .drop("text").withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    same = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "row")).alias("least"))
+            .select("set_key", "least", "least.row").checkpoint())
+    single = sketches.join(same.select("row"), "row", "left_semi")  # one row for each different set
 
     at_shingle = Window.partitionBy("shingle")
-    meets = (single.select("doc_id", F.explode("first").alias("shingle"))
-             .select("*", F.count("*").over(at_shingle).alias("n"), F.bit_xor(F.xxhash64("doc_id")).over(at_shingle).alias("who"))
+    meets = (single.select("row", F.explode("first").alias("shingle"))
+             .select("*", F.count("*").over(at_shingle).alias("n"), F.bit_xor(F.xxhash64("row")).over(at_shingle).alias("who"))
              .where("n > 1").checkpoint())
     once = meets.groupBy("n", "who").agg(F.min("shingle").alias("shingle")).select("shingle")  # the same documents needn't meet again
-    candidates = meets.select("doc_id", "shingle", "n").join(once, "shingle").join(sketches.select("doc_id", "n_shingles", "fragments"), "doc_id")
+    candidates = meets.select("row", "shingle", "n").join(once, "shingle").join(sketches.select("row", "n_shingles", "fragments"), "row")
 
     def may_link(rows: list[tuple]) -> Callable:
         return possible_links(rows, percent)
 
     def families(links: DataFrame) -> DataFrame:
         """The groups that links make, each document with the ``weight`` of its group."""
-        groups = connected_components(links, "doc_id", "root").select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-        groups = groups.join(sketches.select("doc_id", "n_shingles"), "doc_id").checkpoint()
+        groups = connected_components(links, "row", "root").select(F.col("node").alias("row"), F.col("component").alias("family"))
+        groups = groups.join(sketches.select("row", "doc_id", "text_key", "n_shingles"), "row").checkpoint()
         return groups.join(groups.groupBy("family").agg(F.sum(F.greatest("n_shingles", F.lit(4 * FRAGMENTS))).alias("weight")), "family")
 
     maybe = _links(_tiles(candidates, F.col("n") / TILE_DOCS), "shingle", may_link, "n_shingles", "fragments")
-    sized = families(maybe).join(sketches.select("doc_id", F.coalesce("fine", "fragments").alias("fragments")), "doc_id")
+    sized = families(maybe).join(sketches.select("row", F.coalesce("fine", "fragments").alias("fragments")), "row")
     groups = families(_links(_tiles(sized, F.col("weight") / TILE_SIZES), "family", may_link, "n_shingles", "fragments")).checkpoint()
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
     taken = np.zeros(SLOTS, bool)
@@ -217,10 +221,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(wanted.value[batch["slot"].to_numpy()])).select(["doc_id", "text"])
+            at = np.flatnonzero(wanted.value[batch["slot"].to_numpy()])
+            once = np.unique(batch["row_key"].to_numpy()[at], return_index=True)[1]  # repeated rows
+            yield batch.take(pa.array(at[np.sort(once)])).select(["doc_id", "text_key", "text"])
 
-    texts = docs.withColumn("slot", slot).mapInArrow(grouped, "doc_id long, text string")  # spares most texts the shuffle
-    members = texts.join(groups, "doc_id")
+    texts = (docs.where("doc_id is not null").withColumns({"slot": slot, "row_key": F.xxhash64("doc_id", "text_key")})
+             .mapInArrow(grouped, "doc_id long, text_key long, text string"))  # spares most texts the shuffle
+    members = texts.join(groups, ["doc_id", "text_key"])
 
     def do_link(rows: list[tuple]) -> Callable:
         texts = pa.array([r[0] for r in rows], pa.string())
@@ -258,11 +265,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return linked
 
     links = _links(_tiles(members, F.col("weight") / TILE_SHINGLES), "family", do_link, "text")
-    components = connected_components(links, "doc_id", "root")
-    joined = same.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "set_key", F.coalesce("component", "doc_id").alias("component_id")).checkpoint()
-    return sketches.select("doc_id", "n_shingles", "set_key").join(joined, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    components = connected_components(links, "row", "root").withColumnRenamed("node", "row")
+    linked = components.join(same, "row").select(F.col("component").alias("u"), F.col("least").alias("v")).checkpoint()
+    named = with_least(linked, linked.count()).select("v.row", F.col("least").alias("of_all"))
+    joined = same.join(named, "row", "left").select("set_key", F.coalesce("of_all", "least").alias("least")).checkpoint()
+    return sketches.select("doc_id", "text_key", "n_shingles", "set_key", "row").join(joined, "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"),
+        (F.col("row") == F.coalesce("least.row", "row")).alias("first"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, integer; ``text``).
+
+    Words stand between ASCII white space and are lower-cased in A-Z. Two documents link if their
+    sets of ``words``-word shingles overlap by ``percent`` of their union or more; a component is
+    all that links reach, and its id the smallest ``doc_id`` in it. A text of fewer words is one
+    shingle; null, and texts without words, have none and link with nothing. Rows may be repeated,
+    and different texts with the same ``doc_id`` are different documents.
+    """
+    return _components(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def drop_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component, of the smallest ``doc_id``, and no repeated rows; rows without an id stay."""
+    rows = _components(docs.where(F.col("doc_id").isNotNull()), words, percent).groupBy("doc_id", "text_key").agg(
+        F.max("first").alias("kept"), F.count("*").alias("n")).where(~F.col("kept") | (F.col("n") > 1)).checkpoint()
+    keyed, keys = docs.withColumn("text_key", _text_key()), ["doc_id", "text_key"]
+    out = keyed.join(rows, keys, "left_anti").select(*docs.columns)
+    repeated = rows.where("kept").select(*keys)
+    if repeated.isEmpty():
+        return out
+    return out.unionByName(keyed.join(repeated, keys, "left_semi").dropDuplicates(keys).select(*docs.columns))
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

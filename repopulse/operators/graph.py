@@ -11,7 +11,7 @@ from repopulse.session import shared_dir
 HOT_SHARE = 2000
 
 
-def _with_least(edges: DataFrame, count: int) -> DataFrame:
+def with_least(edges: DataFrame, count: int) -> DataFrame:
     """``edges`` (``u``, ``v``) with ``least``, the smallest ``v`` of each ``u``. Hot nodes' edges stay where they are."""
     least = edges.groupBy("u").agg(F.min("v").alias("least"), F.count("*").alias("n"))
     hot = F.broadcast(least.where(F.col("n") > count / HOT_SHARE + 1000).select("u", F.col("least").alias("hot_least")))
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
                 now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
         state = found
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        tied = _with_least(both, 2 * found[0]).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct().checkpoint()
-        small = _with_least(tied, found[0])
+        tied = with_least(both, 2 * found[0]).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct().checkpoint()
+        small = with_least(tied, found[0])
         now = (small.select(F.col("v").alias("u"), F.col("least").alias("v")).where(F.col("u") != F.col("v"))
                .unionByName(tied.groupBy("u").agg(F.min("v").alias("v"))).distinct().checkpoint())

@@ -92,6 +92,18 @@ def test_near_duplicates_equal_all_pairs(docs, none, words, percent):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_repeated_rows_and_ids_lose_no_near_copies(spark):
+    # Texts made up for the test: pairs of near copies, a blank text, and two different texts with the id 30.
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(8)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(10 + i, f"{t} end") for i, t in enumerate(texts)] + [(20, " "), (30, f"so {texts[5]}"), (30, PROSE)]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    found = Counter((r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(docs).collect())
+    assert found == dict.fromkeys([(i, i % 10) for i in (*range(8), *range(10, 18))] + [(20, 20), (30, 5), (30, 30)], 2)
+    unnamed = spark.createDataFrame([(None, PROSE)], docs.schema)
+    kept = [tuple(r) for r in near_duplicates.drop_copies(docs.unionByName(unnamed)).collect()]
+    assert Counter(kept) == Counter([*enumerate(texts), (20, " "), (30, PROSE), (None, PROSE)])
+
+
 def test_large_groups_are_searched_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_DOCS", 5)
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 300)
