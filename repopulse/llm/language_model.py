@@ -124,23 +124,25 @@ def _score_batches(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             sums = np.zeros((3, len(hashes) + 1))
             np.cumsum([held, np.where(held, m.logs[place], 0), m.classes[pairs(classes)]], axis=1, out=sums[:, 1:])
             known, logs, of_classes = np.diff(sums[:, bounds])
-            ids = batch["doc_id"].slice(at, len(bounds) - 1)
+            ids = [batch[c].slice(at, len(bounds) - 1) for c in ("doc_id", "text_key")]
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             rest = ~held
-            n, more = len(ids), int(rest.sum())
+            n, more = len(ids[0]), int(rest.sum())
             column = lambda of_text, of_word, kind: pa.array(np.concatenate([of_text, np.broadcast_to(of_word, more)]).astype(kind))
             yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([ids, ids.take(pa.array(text[rest]))]), column(mix(np.arange(n, dtype=np.uint64)).view(np.int64), hashes[rest].view(np.int64), np.int64),
+                [*(pa.concat_arrays([c, c.take(pa.array(text[rest]))]) for c in ids), column(mix(np.arange(n, dtype=np.uint64)).view(np.int64), hashes[rest].view(np.int64), np.int64),
                  column(np.zeros(n), 1, np.int32), column(np.diff(bounds), 0, np.int64), column(known, 0, np.int64), column(logs, 0, float),
-                 column(of_classes, 0, float)], ["doc_id", "hash", "looked_up", "n_tokens", "n_known", "logs", "classes"])
+                 column(of_classes, 0, float)], ["doc_id", "text_key", "hash", "looked_up", "n_tokens", "n_known", "logs", "classes"])
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Log10 probabilities of all ``docs`` (``doc_id``, unique; ``text``) under a model of the ``training`` texts.
+    """Log10 probabilities of every row of ``docs`` (``doc_id``, ``text``) under a model of the ``training`` texts.
 
     Columns: ``n_tokens`` with the end; ``n_known``, those that the training texts hold;
     ``train_tokens``; ``base_score`` by single-word counts plus one; and ``score`` by the model. Null
     counts as an empty text, which is just an end. Without training texts every word is unknown.
+    Ids may be null or repeated: a row's parts are summed by its id and text, and rows alike in both
+    share the sum evenly.
     """
     spark = docs.sparkSession
     bounded(spark)
@@ -163,14 +165,16 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     classes = train(class_pairs(training)) - np.log10(room)
     model = spark.sparkContext.broadcast(Model(classes.astype(np.float32).reshape(-1), np.append(hashes[order], np.uint64(0)),
                                                np.append(logs[order], 0).astype(np.float32)))
-    parts = docs.select("doc_id", "text").mapInArrow(
+    parts = docs.select("doc_id", "text", F.md5("text").alias("text_key")).mapInArrow(
         lambda batches: _score_batches(model, batches),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, hash long, looked_up int, n_tokens long, n_known long, logs double, classes double")
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key string, hash long, looked_up int, n_tokens long, n_known long, logs double, classes double")
     found = F.col("looked_up") * F.coalesce("n", F.lit(0))
-    total = parts.join(counts.select("hash", "n"), "hash", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.sum((found > 0).cast("long"))).alias("n_known"),
+    total = parts.join(counts.select("hash", "n"), "hash", "left").groupBy("doc_id", "text_key").agg(
+        F.sum(1 - F.col("looked_up")).alias("rows"), F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.sum((found > 0).cast("long"))).alias("n_known"),
         F.sum(F.col("logs") + F.log10(found + 1)).alias("logs"), F.sum("classes").alias("classes"))
-    return total.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+    each = total.select("doc_id", F.explode(F.sequence(F.lit(1), "rows")), *((F.col(c) / F.col("rows")).cast(total.schema[c].dataType).alias(c)
+                                                                            for c in ("n_tokens", "n_known", "logs", "classes")))
+    return each.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                         (F.col("logs") - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"),
                         (F.col("logs") + F.col("classes")).alias("score"))
 

@@ -205,6 +205,13 @@ def test_log_probabilities_follow_counts_and_sum_to_one(docs, none, monkeypatch)
     assert language_model.score_texts(docs, none).count() == len(TEXTS)
 
 
+def test_rows_with_null_or_repeated_ids_are_scored_one_by_one(spark, docs):
+    rows = [(None, PROSE), (None, "word"), (None, None), (3, "word"), (3, "word"), (3, PROSE), (4, "")]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), docs).collect()
+    assert Counter((r.doc_id, r.n_tokens) for r in found) == Counter((i, len((t or "").split()) + 1) for i, t in rows)
+    assert len({round(r.score, 6) for r in found if r.n_tokens == 2}) == 1
+
+
 def test_classifiers_on_held_out_documents(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/labels.parquet")
     for query, label, least in ((quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.95)):
