@@ -1,6 +1,6 @@
 """Counting the tokens of texts under a unigram model, without building the tokens.
 
-A task's different pre-tokens, sorted, are the depth-first order of a trie: the forward scores of a
+A batch's different new pre-tokens, sorted, are the depth-first order of a trie: the forward scores of a
 prefix are computed once and stay while words share it. The number of tokens of each word's best
 split is stored at its end and summed per text.
 """
@@ -60,6 +60,11 @@ class TokenCounter(dict):
             self[word] = -best[-1][1]
             before = raw
 
+    def totals(self, texts: list[list[str]]) -> list[int]:
+        """The number of tokens of each text, given as its pre-tokens; those of all texts are added together."""
+        self.add(set().union(*texts))
+        return [sum(map(self.__getitem__, words)) for words in texts]
+
 
 _counters: dict[str, TokenCounter] = {}
 
@@ -72,13 +77,8 @@ def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         if rank_file not in _counters:
             _counters[rank_file] = TokenCounter(scores.value)
-        counts, tokens, pretokens = _counters[rank_file], [], []
-        for text in batch["text"]:
-            words = split.findall(text.as_py() or "")
-            counts.add(set(words))
-            tokens.append(sum(map(counts.__getitem__, words)))
-            pretokens.append(len(words))
-        return {"n_tokens": pa.array(tokens, pa.int64()), "n_pretokens": pa.array(pretokens, pa.int64())}
+        texts = [split.findall(text.as_py() or "") for text in batch["text"]]
+        return {"n_tokens": pa.array(_counters[rank_file].totals(texts), pa.int64()), "n_pretokens": pa.array(map(len, texts), pa.int64())}
 
     return add_columns(docs, make, n_tokens="bigint", n_pretokens="bigint")
 

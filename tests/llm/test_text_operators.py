@@ -104,6 +104,23 @@ def test_repeated_rows_and_ids_lose_no_near_copies(spark):
     assert Counter(kept) == Counter([*enumerate(texts), (20, " "), (30, PROSE), (None, PROSE)])
 
 
+def test_texts_of_a_batch_share_prefixes():
+    class Lookups(dict):
+        n = 0
+
+        def get(self, *key):
+            self.n += 1
+            return super().get(*key)
+
+    def lookups(*batches):
+        counter = token_counts.TokenCounter({b"a": -1.0, b"b": -1.0, b"c": -1.0, b"ab": -1.5})
+        counter.ends = Lookups(counter.ends)
+        assert [n for batch in batches for n in counter.totals(batch)] == [5, 6]
+        return counter.ends.n
+
+    assert lookups([["ababab", "aa"], ["abababc", "aa"]]) < lookups([["ababab", "aa"]], [["abababc", "aa"]])
+
+
 def test_large_groups_are_searched_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_DOCS", 5)
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 300)
