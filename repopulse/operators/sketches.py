@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repopulse.session import shared_dir
+
 
 def _qname(q: float) -> str:
     return f"q{round(q * 100)}"
@@ -95,20 +97,17 @@ def heavy_hitters(items: DataFrame, item: str, epsilon: float = 0.001, top: int
     ``epsilon * N`` occurrences in total is in some partition's summary.
     """
     capacity = max(1, math.ceil(1.0 / epsilon))
+    shared_dir(items.sparkSession)
     summaries = items.select(F.col(item).cast("string").alias("item")).mapInPandas(
         _partition_summary(capacity), _SUMMARY
-    )
-    merged = (
-        summaries.groupBy("item")
-        .agg(F.sum("count").alias("_present"), F.sum("threshold").alias("_covered"))
-        .withColumn("_all", F.sum(F.when(F.col("item").isNull(), F.col("_covered"))).over(Window.partitionBy()))
-    )
+    ).checkpoint()  # small, and read twice
+    thresholds = summaries.where(F.col("item").isNull()).agg(F.sum("threshold").alias("_all"))
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(
+        F.sum("count").alias("_present"), F.sum("threshold").alias("_covered"))
     estimate = F.col("_present") + F.col("_all") - F.col("_covered")
-    w = Window.orderBy(F.desc("estimate"), F.asc("item"))
     return (
-        merged.where(F.col("item").isNotNull())
-        .withColumn("estimate", estimate.cast("double"))
-        .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= top)
-        .select(F.col("item").alias(item), "estimate")
+        merged.crossJoin(F.broadcast(thresholds))
+        .select(F.col("item").alias(item), estimate.cast("double").alias("estimate"))
+        .orderBy(F.desc("estimate"), F.asc(item))
+        .limit(top)
     )

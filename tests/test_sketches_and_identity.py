@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from repopulse.operators import identity
+from repopulse.operators import identity, sketches
 from repopulse.plans import insights, metrics
 
 
@@ -68,6 +68,14 @@ def test_heavy_hitters_bounds(spark, sf001):
         assert counts[author] <= est <= counts[author] + 0.001 * total
 
 
+def test_heavy_hitters_need_no_single_task(spark):
+    items = spark.range(0, 1000, 1, 4).select(F.concat(F.lit("i"), F.floor(F.sqrt("id"))).alias("item"))  # i0 once, i1 three times, ...
+    found = sketches.heavy_hitters(items, "item", top=3)
+    assert [tuple(r) for r in found.collect()] == [("i30", 61.0), ("i29", 59.0), ("i28", 57.0)]
+    assert "Window" not in found._jdf.queryExecution().toString()
+    assert sketches.heavy_hitters(items.limit(0), "item").count() == 0
+
+
 def _union_find_clusters(rows):
     parent = {r[0]: r[0] for r in rows}
 
