@@ -118,6 +118,22 @@ def _author_encoding(data: DataFrame, prior_weight: float = 5.0) -> DataFrame:
         "_s", "_n")
 
 
+def _repo_encoding(data: DataFrame, prior_weight: float = 5.0, folds: int = 5) -> DataFrame:
+    """Smoothed mean label per repository from training rows; training rows leave their own fold out.
+
+    Leaving out only a row's own label would give that label away, since a large repository's
+    other labels have nearly the same mean for all its rows.
+    """
+    fold = F.when(F.col("split") == "train", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(folds)).cast("int")).otherwise(F.lit(folds))
+    data = data.withColumn("_fold", fold)
+    train = data.where(F.col("split") == "train")
+    mu = train.agg(F.avg("label")).first()[0] or 0.0
+    others = F.array_except(F.sequence(F.lit(0), F.lit(folds)), F.array("_fold"))
+    per = train.select("repo", "label", F.explode(others).alias("_fold")).groupBy("repo", "_fold").agg(
+        ((F.sum("label") + F.lit(prior_weight * mu)) / (F.count(F.lit(1)) + F.lit(prior_weight))).alias("_mean"))
+    return data.join(per, ["repo", "_fold"], "left").withColumn("repo_mean", F.coalesce("_mean", F.lit(mu))).drop("_mean", "_fold")
+
+
 def fit_merge_time_model(features: DataFrame, holdout_fraction: float = 0.2, seed: int = 7):
     """Train on a seeded hash split of pull requests by id; the rest is held out.
 
@@ -127,13 +143,11 @@ def fit_merge_time_model(features: DataFrame, holdout_fraction: float = 0.2, see
     """
     bucket = F.abs(F.xxhash64(F.col("id"), F.lit(seed))) % 1000
     tagged = features.withColumn("split", F.when(bucket >= int(holdout_fraction * 1000), "train").otherwise("test"))
-    data = _author_encoding(tagged)
+    data = _repo_encoding(_author_encoding(tagged))
     stages = [
-        StringIndexer(inputCols=["repo", "draft_flag", "author_type"],
-                      outputCols=["repo_i", "draft_i", "type_i"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["repo_i", "draft_i", "type_i"], outputCols=["repo_v", "draft_v", "type_v"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["repo_v", "draft_v", "type_v", "hour", "weekday", "years", "author_mean"],
+        StringIndexer(inputCols=["draft_flag", "author_type"], outputCols=["draft_i", "type_i"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["draft_i", "type_i"], outputCols=["draft_v", "type_v"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["draft_v", "type_v", "hour", "weekday", "years", "author_mean", "repo_mean"],
                         outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=2, stepSize=0.05, lossType="absolute",
                      minInstancesPerNode=20, subsamplingRate=0.8, seed=seed),

@@ -48,7 +48,8 @@ def test_merge_model_learns_a_planted_signal(spark):
                                       "updated_at timestamp, merged_at timestamp").withColumn(
         "closed_at", F.col("merged_at"))
     users = spark.createDataFrame([(u, "User") for u in range(50)], "id long, type string")
-    scored, _ = forecasts.fit_merge_time_model(forecasts.merge_features(prs, users))
+    scored, model = forecasts.fit_merge_time_model(forecasts.merge_features(prs, users))
+    assert "slow/r" not in {value for values in model.stages[0].labelsArray for value in values}  # no list of all repositories
     err = {r["split"]: r for r in forecasts.holdout_error(scored).collect()}
     assert err["test"]["model_mae"] < 0.5 * err["test"]["baseline_mae"]
 
