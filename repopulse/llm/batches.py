@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_ROWS = 2000
@@ -22,6 +24,14 @@ def bounded(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def slices(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
+    """The texts in order, in parts of about ``most_bytes``; a longer text is a part of its own."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // most_bytes
+    cuts = [0, *np.flatnonzero(np.diff(part)) + 1, len(texts)]
+    for low, high in zip(cuts, cuts[1:]):
+        yield texts[low:high]
+
+
 def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, pa.Array]], **types: str) -> DataFrame:
     """``df`` with the columns that ``make`` returns for each batch; existing columns of these names give way.
 
