@@ -10,91 +10,57 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
-from collections.abc import Callable
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from repopulse.llm.batches import add_columns, bounded, read_table, slices
 from repopulse.llm.bpe import byte_letters
 from repopulse.session import output_dir, shared_dir
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_WORDS_KEPT = 200_000
-LONGEST_WORD_KEPT = 64
 CHUNK_BYTES = 1 << 20
 MOST_PAIRS_BROADCAST = 1_000_000
-CLASSES = 16  # steps of link counts per power of two
+STEPS = 16  # classes of link counts per power of two
 
 
-class Words(dict):
-    """Stretch of text to its token ids, packed as 32-bit integers; None if they don't spell it byte for byte."""
+class TokenSizes(NamedTuple):
+    """The bytes of each token of ``a`` and of ``b``, by id."""
 
-    def __init__(self, encode: Callable[[str], list[int]], spelled: list[bytes]) -> None:
-        super().__init__()
-        self.encode, self.spelled = encode, spelled
-
-    def __missing__(self, word: str) -> bytes | None:
-        ids = self.encode(word)
-        packed = np.array(ids, np.int32).tobytes() if b"".join(map(self.spelled.__getitem__, ids)) == word.encode() else None
-        if len(word) <= LONGEST_WORD_KEPT:
-            if len(self) >= MOST_WORDS_KEPT:
-                self.clear()
-            self[word] = packed
-        return packed
+    a: np.ndarray
+    b: np.ndarray
 
 
 class Encoders:
-    """The two tokenizers: ``a``, a byte-level tokenizer file, and ``b``, a sentence-piece model.
-
-    Both are asked about words only, since no token goes beyond one, and each worker keeps their answers.
-    """
+    """The two tokenizers: ``a``, a byte-level BPE file, and ``b``, a sentence-piece model."""
 
     def __init__(self, a: str, b: bytes) -> None:
-        self.a, self.b = Tokenizer.from_str(a), SentencePieceProcessor(model_proto=b)
-        self.a.encode_special_tokens = True  # their strings in a text are plain text
         byte_of = {letter: i for i, letter in enumerate(byte_letters())}
         config = json.loads(a)
-        a_bytes = [b""] * self.a.get_vocab_size()
-        for text, i in config["model"]["vocab"].items():
-            a_bytes[i] = bytes(map(byte_of.__getitem__, text))
-        for token in config["added_tokens"]:
-            a_bytes[token["id"]] = token["content"].encode()
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.sizes = np.array(list(map(len, a_bytes))), np.array(list(map(len, b_bytes)))
-        self.a_words = Words(lambda word: self.a.encode(word, add_special_tokens=False).ids, a_bytes)
-        self.b_words = Words(lambda word: self.b.encode("a" + word)[1:], b_bytes)  # the model adds its space to the "a"
-        self.a_split = regex.compile(PATTERN)
-        self.b_split = re.compile(" *[^ ]+| +" if not any("▁" in p.lstrip("▁") for p in pieces) else "(?s).+")
-        self.known, self.odd = set(), set()
-
-    def _splits_alike(self, text: str) -> bool:
-        """Whether the pattern cuts the text as the tokenizer does, whose Unicode tables may be older."""
-        characters = set(text)
-        for c in characters - self.known:
-            probe = f"a{c}a1{c}1!{c}! {c} {c}"
-            if [span for _, span in self.a.pre_tokenizer.pre_tokenize_str(probe)] != [m.span() for m in self.a_split.finditer(probe)]:
-                self.odd.add(c)
-        self.known |= characters
-        return self.odd.isdisjoint(characters)
-
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Packed ids of both kinds; none for a text that either kind doesn't spell byte for byte."""
+        special = {token["content"] for token in config["added_tokens"]}  # their strings in a text are plain text
+        ranks = {bytes(map(byte_of.__getitem__, text)): i for text, i in config["model"]["vocab"].items() if text not in special}
+        self.a = Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (len(ranks) + len(special))
+        for text, i in ranks.items():
+            self.a_bytes[i] = text
+        self.b = SentencePieceProcessor(model_proto=b)
+        pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes = TokenSizes(*(np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes)))
+
+    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+        """Ids of both kinds; none for a text that ``b`` doesn't spell byte for byte, as ``a`` always does."""
         if not text:
-            return b"", b""
-        text = " " + text
-        a = [*map(self.a_words.__getitem__, self.a_split.findall(text) if self._splits_alike(text) else [text])]
-        b = [*map(self.b_words.__getitem__, self.b_split.findall(text))]
-        return (b"", b"") if None in a or None in b else (b"".join(a), b"".join(b))
+            return [], []
+        b, text = self.b.encode(text), " " + text
+        return (self.a.encode_ordinary(text), b) if b"".join(map(self.b_bytes.__getitem__, b)) == text.encode() else ([], [])
 
 
 _encoders: dict[int, Encoders] = {}
@@ -109,9 +75,14 @@ def _shared(files: Broadcast) -> Encoders:
     return _encoders[key]
 
 
-def _broadcast_files(spark: SparkSession, a_file: str, b_file: str) -> Broadcast:
+def read_files(a_file: str, b_file: str) -> tuple[str, bytes]:
+    """The contents of a byte-level tokenizer file and a sentence-piece model."""
     with open(a_file, encoding="utf-8") as a, open(b_file, "rb") as b:
-        return spark.sparkContext.broadcast((a.read(), b.read()))
+        return a.read(), b.read()
+
+
+def token_sizes(files: tuple[str, bytes]) -> TokenSizes:
+    return Encoders(*files).sizes
 
 
 class Links(NamedTuple):
@@ -146,55 +117,53 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def _align(encoders: Encoders, texts: pa.Array) -> list[pa.Array]:
     a, b = zip(*(encoders.encode(t.as_py()) for t in texts))
-    a_starts, b_starts = (np.r_[0, np.cumsum(list(map(len, ids)))] // 4 for ids in (a, b))
-    a_ids, b_ids = (np.frombuffer(b"".join(ids), np.int32) for ids in (a, b))
+    a_starts, b_starts = (np.r_[0, np.cumsum(list(map(len, ids)))] for ids in (a, b))
+    a_ids, b_ids = (np.concatenate([np.array(ids, np.int32) for ids in x]) for x in (a, b))
     if not len(a_ids):
         return [_lists(a_ids, a_starts)] * 4
-    links = link(encoders.sizes[0][a_ids], encoders.sizes[1][b_ids])
+    links = link(encoders.sizes.a[a_ids], encoders.sizes.b[b_ids])
     a_group, b_group = group_tokens(links)
     starts = np.r_[0, np.cumsum(links.ends_group)][b_starts]
     return [_lists(a_ids, a_starts), _lists(b_ids, b_starts), _lists(np.bincount(a_group), starts), _lists(np.bincount(b_group), starts)]
 
 
-def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
+def align(docs: DataFrame, files: tuple[str, bytes]) -> DataFrame:
     """Add the token ids of both tokenizers, ``a_ids`` and ``b_ids``, and how many of each form each group, ``a_counts`` and ``b_counts``.
 
     A group ends wherever tokens of both kinds end. Texts are encoded with one space before them, without
     special tokens. Null and empty texts, and those that a tokenizer changes, have no tokens.
     Existing columns of these names are replaced.
     """
-    files = _broadcast_files(docs.sparkSession, a_file, b_file)
+    shared = docs.sparkSession.sparkContext.broadcast(files)
 
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        parts = [_align(_shared(files), texts) for texts in slices(batch["text"], CHUNK_BYTES)]
+        parts = [_align(_shared(shared), texts) for texts in slices(batch["text"], CHUNK_BYTES)]
         return dict(zip(("a_ids", "b_ids", "a_counts", "b_counts"), map(pa.concat_arrays, zip(*parts))))
 
     return add_columns(docs, make, a_ids="array<int>", b_ids="array<int>", a_counts="array<int>", b_counts="array<int>")
 
 
-def _linked_pairs(encoders: Encoders, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _linked_pairs(sizes: TokenSizes, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The id pair (``a * 2**32 + b``) of the link from each ``a`` token and from each ``b`` token, and which of the latter are links."""
     a, b = (batch[k].flatten().to_numpy().astype(np.int64) for k in ("a_ids", "b_ids"))
     if not len(a):
         return a, b, np.zeros(0, bool)
-    links = link(encoders.sizes[0][a], encoders.sizes[1][b])
+    links = link(sizes.a[a], sizes.b[b])
     return (a << 32) | b[links.b_of_a], (a[links.a_of_b] << 32) | b, ~links.ends_group
 
 
-def count_links(aligned: DataFrame, a_file: str, b_file: str) -> DataFrame:
+def count_links(aligned: DataFrame, sizes: TokenSizes) -> DataFrame:
     """One row per pair of ids that overlap anywhere: ``pair`` (``a * 2**32 + b``), ``links``, and ``best``, whether no other pair of this ``b`` has more."""
-    spark = aligned.sparkSession
-    bounded(spark)
-    files = _broadcast_files(spark, a_file, b_file)
+    bounded(aligned.sparkSession)
 
     def run(batches):
         for batch in batches:
-            of_a, of_b, real = _linked_pairs(_shared(files), batch)
+            of_a, of_b, real = _linked_pairs(sizes, batch)
             pairs, links = np.unique(np.r_[of_a, of_b[real]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], ["pair", "links"])
 
     counts = aligned.select("a_ids", "b_ids").mapInArrow(run, "pair bigint, links bigint").groupBy("pair").agg(F.sum("links").alias("links"))
-    shared_dir(spark)
+    shared_dir(aligned.sparkSession)
     counts = counts.withColumn("b", F.col("pair").bitwiseAND(2**32 - 1)).checkpoint()
     most = counts.groupBy("b").agg(F.max("links").alias("most"))
     return counts.join(F.broadcast(most), "b").select("pair", "links", (F.col("links") == F.col("most")).alias("best"))  # a row per vocabulary entry
@@ -202,7 +171,7 @@ def count_links(aligned: DataFrame, a_file: str, b_file: str) -> DataFrame:
 
 def _frequent(pairs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The pairs with most links, ``MOST_PAIRS_BROADCAST`` at most, and the others if there are any."""
-    size = F.floor(F.log2("links") * CLASSES).cast("int")
+    size = F.floor(F.log2("links") * STEPS).cast("int")
     least, seen = 0, 0
     for row in sorted(pairs.groupBy(size.alias("size")).count().collect(), reverse=True):  # some hundred rows at any scale
         seen += row["count"]
@@ -216,37 +185,40 @@ def _sums(values: np.ndarray, lists: pa.Array) -> np.ndarray:
     return np.diff(np.r_[0, np.cumsum(values)][lists.offsets.to_numpy() - lists.offsets[0].as_py()])
 
 
-def weigh_links(aligned: DataFrame, pairs: DataFrame, a_file: str, b_file: str) -> DataFrame:
-    """Add ``n_best``, a text's links whose pair is ``best``, and ``count_sum``, the sum of its links' corpus-wide ``links``.
+def describe(aligned: DataFrame, pairs: DataFrame, sizes: TokenSizes) -> DataFrame:
+    """Add ``n_best``, a text's links whose pair is ``best``, ``count_sum``, the sum of its links' corpus-wide ``links``, and ``groups_sha256``.
 
-    Workers look up the most frequent pairs in a table of bounded size; texts' links of rarer pairs are
-    joined with the others. ``aligned`` must be a written table whose column ``row`` numbers its rows.
+    The last is a digest of the groups' token ids, empty without tokens. Workers look up the most frequent
+    pairs in a table of bounded size; texts' links of rarer pairs are joined with the others.
+    ``aligned`` must be a written table whose column ``row`` numbers its rows.
     """
-    spark = aligned.sparkSession
     frequent, rare = _frequent(pairs)
     known = frequent.toArrow().sort_by("pair")
     end = {"pair": np.iinfo(np.int64).max, "links": 0, "best": False}  # so that every search ends at a row
-    table = spark.sparkContext.broadcast(tuple(np.append(known[k].to_numpy(), last) for k, last in end.items()))
-    files = _broadcast_files(spark, a_file, b_file)
+    table = aligned.sparkSession.sparkContext.broadcast(tuple(np.append(known[k].to_numpy(), last) for k, last in end.items()))
+    names: list[str] = []
 
     def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.searchsorted(table.value[0], wanted)
         return at, table.value[0][at] == wanted
 
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        of_a, of_b, real = _linked_pairs(_shared(files), batch)
+        of_a, of_b, real = _linked_pairs(sizes, batch)
         best, total = 0, 0
         for wanted, lists, linked in ((of_a, batch["a_ids"], True), (of_b, batch["b_ids"], real)):
             if len(wanted):
                 at, found = find(wanted)
                 found &= linked
                 best, total = best + _sums(found & table.value[2][at].astype(bool), lists), total + _sums(found * table.value[1][at], lists)
+        if not names:
+            names.extend(f"{i}{end}" for ids, last in ((sizes.a, "|"), (sizes.b, ";")) for i in range(len(ids)) for end in (",", last))
+        digests = [hashlib.sha256(s.encode()).hexdigest() if s else "" for s in spell_groups(batch, names, len(sizes.a))]
         none = np.zeros(len(batch), np.int64)
-        return {"n_best": pa.array(none + best), "count_sum": pa.array(none + total)}
+        return {"n_best": pa.array(none + best), "count_sum": pa.array(none + total), "groups_sha256": pa.array(digests, pa.string())}
 
     def others(batches):
         for batch in batches:
-            of_a, of_b, real = _linked_pairs(_shared(files), batch)
+            of_a, of_b, real = _linked_pairs(sizes, batch)
             row = batch["row"].to_numpy()
             rows = np.r_[np.repeat(row, batch["a_ids"].value_lengths()), np.repeat(row, batch["b_ids"].value_lengths())[real]]
             wanted = np.r_[of_a, of_b[real]]
@@ -254,7 +226,7 @@ def weigh_links(aligned: DataFrame, pairs: DataFrame, a_file: str, b_file: str)
                 missing = ~find(wanted)[1]
                 yield pa.RecordBatch.from_arrays([pa.array(rows[missing]), pa.array(wanted[missing])], ["row", "pair"])
 
-    weighed = add_columns(aligned, make, n_best="bigint", count_sum="bigint")
+    weighed = add_columns(aligned, make, n_best="bigint", count_sum="bigint", groups_sha256="string")
     if rare is None:
         return weighed
     more = (aligned.select("row", "a_ids", "b_ids").mapInArrow(others, "row bigint, pair bigint").join(rare, "pair")
@@ -263,7 +235,7 @@ def weigh_links(aligned: DataFrame, pairs: DataFrame, a_file: str, b_file: str)
             .withColumn("count_sum", F.col("count_sum") + F.coalesce("__sum", F.lit(0))).drop("__best", "__sum"))
 
 
-def spell_groups(batch: pa.RecordBatch, names: list[str], b_from: int) -> list[str]:
+def spell_groups(batch: pa.RecordBatch, names: list[str], b_from: int) -> Iterator[str]:
     """Each text's groups as ``a,a|b;a|b,b``. ``names`` spells id i at 2i, and at 2i + 1 as the last of its kind in a group; ids of ``b`` follow from ``b_from``."""
     a, b, a_counts, b_counts = (batch[k].flatten().to_numpy().astype(np.int64) for k in ("a_ids", "b_ids", "a_counts", "b_counts"))
     a_ends, b_ends = np.cumsum(a_counts), np.cumsum(b_counts)
@@ -274,31 +246,19 @@ def spell_groups(batch: pa.RecordBatch, names: list[str], b_from: int) -> list[s
     spelled[np.arange(len(a)) + np.repeat(b_ends - b_counts, a_counts)] = a_codes
     spelled[np.arange(len(b)) + np.repeat(a_ends, b_counts)] = b_codes
     ends = np.cumsum(np.asarray(batch["a_ids"].value_lengths()) + np.asarray(batch["b_ids"].value_lengths())).tolist()
-    return ["".join(map(names.__getitem__, spelled[low:high].tolist()))[:-1] for low, high in zip([0, *ends], ends)]
-
-
-def digest_groups(aligned: DataFrame, a_file: str, b_file: str) -> DataFrame:
-    """Add ``groups_sha256``, a digest of a text's groups of token ids; empty without tokens."""
-    files = _broadcast_files(aligned.sparkSession, a_file, b_file)
-    names: list[str] = []
-
-    def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        a_size, b_size = map(len, _shared(files).sizes)
-        if not names:
-            names.extend(f"{i}{end}" for size, last in ((a_size, "|"), (b_size, ";")) for i in range(size) for end in (",", last))
-        return {"groups_sha256": pa.array([hashlib.sha256(s.encode()).hexdigest() if s else "" for s in spell_groups(batch, names, a_size)])}
-
-    return add_columns(aligned, make, groups_sha256="string")
+    for low, high in zip([0, *ends], ends):
+        yield "".join(map(names.__getitem__, spelled[low:high].tolist()))[:-1]
 
 
 def document_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentence-piece tokenizer match in every document, and how usual its matches are."""
-    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    files = read_files(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    sizes = token_sizes(files)
     folder = output_dir(spark, "alignments", fresh=True)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    align(docs, *files).drop("text").write.parquet(folder)
+    align(docs, files).drop("text").write.parquet(folder)
     aligned = spark.read.parquet(folder)
-    weighed = weigh_links(digest_groups(aligned, *files), count_links(aligned, *files), *files)
+    weighed = describe(aligned, count_links(aligned, sizes), sizes)
     n_a, n_b, n_groups = (F.size(k).cast("long") for k in ("a_ids", "b_ids", "a_counts"))
     return weighed.select("doc_id", n_a.alias("n_a"), n_b.alias("n_b"), n_groups.alias("n_groups"), (n_a + n_b - n_groups).alias("n_links"),
                           "n_best", "count_sum", "groups_sha256")
