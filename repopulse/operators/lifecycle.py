@@ -180,3 +180,18 @@ def lifecycle_activity(items: DataFrame, grain: str, spine_start, spine_as_of, k
         F.when(F.col("_zero"), F.lit(0).cast("long")).otherwise(F.col("open_total")).alias("open_total"),
         F.when(F.col("_zero"), F.lit(0).cast("long")).otherwise(F.col("closed_total")).alias("closed_total"),
     )
+
+
+def quiet_spells(activity: DataFrame, days: int, as_of) -> DataFrame:
+    """Times since which an open item had no activity for ``days`` days, one row per spell: ``id``, ``quiet_since``, ``alert_at``.
+
+    ``activity`` has ``id``, ``at`` and ``effect`` (0 none, 1 reopens, 2 closes; a closing counts last among
+    equal times). Repeated rows change nothing. A spell that has not lasted ``days`` days by ``as_of`` is left out.
+    """
+    times = activity.groupBy("id", "at").agg(F.max("effect").alias("effect"))
+    w = Window.partitionBy("id").orderBy("at")
+    state = F.last(F.when(F.col("effect") > 0, F.col("effect")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    alert_at = F.col("at") + F.make_dt_interval(F.lit(days))
+    found = times.select("id", F.col("at").alias("quiet_since"), alert_at.alias("alert_at"), F.lead("at").over(w).alias("next"), state.alias("state"))
+    quiet = (F.col("next").isNull() | (F.col("next") >= F.col("alert_at"))) & (F.col("alert_at") <= F.lit(as_of).cast("timestamp"))
+    return found.where(quiet & ~F.col("state").eqNullSafe(2)).select("id", "quiet_since", "alert_at")

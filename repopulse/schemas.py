@@ -142,6 +142,7 @@ RELEASES_DATA = T.StructType([
 RESPONSE_BODY = T.StructType([
     T.StructField("data", RELEASES_DATA),
     T.StructField("errors", T.ArrayType(T.StringType())),
+    T.StructField("__end", T.BooleanType()),
 ])
 
 # Report columns in output order, with their types.

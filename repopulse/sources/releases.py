@@ -19,11 +19,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A response is rejected (``data`` NULL, ``error`` set) when the status is
     not 200, the body is not valid JSON, the body carries a non-empty
     ``errors`` array (the first message is the error, even next to data), or
-    ``data`` is NULL or missing. The body is parsed as the only element of an
-    array, so text after the document makes it invalid.
+    ``data`` is NULL or missing. The body is parsed as the first of two elements
+    of an array, the second being an end mark, so text after the document makes it invalid.
     """
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(RESPONSE_BODY), {"mode": "PERMISSIVE"})
-    valid_json = F.coalesce(F.size("_all") == 1, F.lit(False))
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"__end":true}]')), T.ArrayType(RESPONSE_BODY),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    valid_json = F.coalesce((F.size("_all") == 2) & F.get("_all", F.lit(1))["__end"], F.lit(False))
     first = F.get(F.col("_p.errors"), 0)
     first_error = F.coalesce(F.get_json_object(first, "$.message"), first)
     has_errors = F.coalesce(F.size(F.col("_p.errors")) > 0, F.lit(False))

@@ -1,8 +1,8 @@
 """Streaming versions of the incremental metrics.
 
 Each job reads its table as a stream, keeps exact state in Spark's state
-store (de-duplication keys, per-key aggregates), and writes changed keys to
-an upsert log below the shared folder. The functions taking ``(spark,
+store (de-duplication keys, per-key aggregates), and merges changed keys into
+a current table below the shared folder. The functions taking ``(spark,
 tables_dir)`` drain the stream from a fresh checkpoint and return the
 current result table; ``start`` variants take explicit folders so a
 deployment can resume from its checkpoint.
@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions.periods import period_label
+from repopulse.operators import lifecycle
 from repopulse.operators.actors import commits_since
 from repopulse.operators.counters import exclude_assets, running_total, within_spine
 from repopulse.plans.extract import SNAPSHOT_COLUMNS, snapshot_batch
+from repopulse.plans.people import work_sessions
 from repopulse.plans.window import DEFAULT_WINDOW, ReportWindow
 from repopulse.schemas import TABLES
 from repopulse.session import output_dir, prepare
 from repopulse.sources.tables import read_table
-from repopulse.streaming.upsert_log import UpsertLog, run_until_drained, stream_table
+from repopulse.streaming.current_table import CurrentTable, run_until_drained, stream_table
+
+QUIET_DAYS = 30
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -53,10 +57,10 @@ def stream_commit_activity_weekly(spark: SparkSession, tables_dir: str, files_pe
     """Weekly commit and committer counts per repository, kept current from a commit stream."""
     prepare(spark)
     ck, root = (checkpoint, table) if checkpoint else _folders(spark, "stream-commit-activity")
-    log = UpsertLog(root, ["repo", "period"])
+    log = CurrentTable(root, ["repo", "period"], "repo string, period string, commits bigint, committers bigint")
     run_until_drained(commit_activity_updates(stream_table(spark, tables_dir, "commits", files_per_batch)), ck,
                       log.write_batch)
-    return log.current(spark).select("repo", "period", "commits", "committers")
+    return log.current(spark)
 
 
 def stream_new_committers(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None,
@@ -65,7 +69,7 @@ def stream_new_committers(spark: SparkSession, tables_dir: str, files_per_batch:
     """Each author's first week per repository, moved back when an earlier commit arrives late."""
     prepare(spark)
     ck, root = (checkpoint, table) if checkpoint else _folders(spark, "stream-new-committers")
-    log = UpsertLog(root, ["repo", "author_id"])
+    log = CurrentTable(root, ["repo", "author_id"], "repo string, author_id string, first_at timestamp")
     firsts = commits_since(stream_table(spark, tables_dir, "commits", files_per_batch), window.cutoff, ["repo"]) \
         .groupBy("repo", "author_id").agg(F.min("author_date").alias("first_at"))
     run_until_drained(firsts, ck, log.write_batch)
@@ -77,7 +81,7 @@ def _current_state_stream(spark, tables_dir, name, files_per_batch, ck, root) ->
     payload = [c for c in cols if c != "id"]
     latest = stream_table(spark, tables_dir, name, files_per_batch).groupBy("id").agg(
         F.max_by(F.struct(*payload), "updated_at").alias("_row"))
-    log = UpsertLog(root, ["id"])
+    log = CurrentTable(root, ["id"], TABLES[name])
     run_until_drained(latest.select("id", *[F.col(f"_row.{c}").alias(c) for c in payload]), ck, log.write_batch)
     return log.current(spark).select(*cols)
 
@@ -119,7 +123,7 @@ def stream_star_totals(spark: SparkSession, tables_dir: str, files_per_batch: in
         .dropDuplicates(["repo", "period", "user_id"])
         .groupBy("repo", "period").agg(F.count(F.lit(1)).alias("stars_new"))
     )
-    log = UpsertLog(root, ["repo", "period"])
+    log = CurrentTable(root, ["repo", "period"], "repo string, period string, stars_new bigint")
     run_until_drained(weekly, ck, log.write_batch)
     return running_total(log.current(spark), "stars_new", "stars_total", ["repo"]).select(
         "repo", "period", "stars_new", "stars_total")
@@ -139,7 +143,7 @@ def stream_download_peaks(spark: SparkSession, tables_dir: str, files_per_batch:
         assets.select("repo", period_label("fetched_at", "weekly").alias("period"), "asset_name", "download_count")
         .groupBy("repo", "period", "asset_name").agg(F.max("download_count").alias("peak"))
     )
-    log = UpsertLog(root, ["repo", "period", "asset_name"])
+    log = CurrentTable(root, ["repo", "period", "asset_name"], "repo string, period string, asset_name string, peak bigint")
     run_until_drained(peaks, ck, log.write_batch)
     return log.current(spark).groupBy("repo", "period").agg(F.sum("peak").cast("long").alias("total"))
 
@@ -163,4 +167,54 @@ def stream_release_downloads(spark: SparkSession, tables_dir: str, files_per_bat
 
     run_until_drained(stream_table(spark, tables_dir, "release_responses", files_per_batch), ck, handle,
                       mode="append")
-    return spark.read.parquet(f"{root}/snapshots").select(*SNAPSHOT_COLUMNS)
+    columns = snapshot_batch(read_table(spark, tables_dir, "release_responses").limit(0))[0].schema
+    return spark.read.schema(columns).parquet(f"{root}/snapshots").select(*SNAPSHOT_COLUMNS)
+
+
+def issue_activity(issues: DataFrame, events: DataFrame) -> DataFrame:
+    """Everything that happens to issues as one stream: ``id``, ``at``, ``effect`` (1 reopens, 2 closes) and whether a fetch says it is an issue."""
+    fetched = issues.select("id", (F.col("type") == "issue").alias("is_issue"), F.inline(F.array(
+        F.struct(F.col("created_at").alias("at"), F.lit(0).alias("effect")), F.struct(F.col("closed_at").alias("at"), F.lit(2).alias("effect")))))
+    effect = F.when(F.col("event") == "closed", 2).when(F.col("event") == "reopened", 1).otherwise(0)
+    logged = events.select(F.col("issue_id").alias("id"), F.lit(False).alias("is_issue"), F.col("created_at").alias("at"), effect.alias("effect"))
+    return fetched.unionByName(logged).where("at is not null")
+
+
+def stream_stale_issues(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None,
+                        checkpoint: str | None = None, table: str | None = None, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """One alert whenever an open issue has been quiet for 30 days, from streams of issues and their events.
+
+    The state holds each issue's different times of activity. A batch rewrites the alerts of the issues it
+    touches, so late activity takes back an alert that it disproves, and a restart neither loses nor
+    repeats one.
+    """
+    prepare(spark)
+    ck, root = (checkpoint, table) if checkpoint else _folders(spark, "stream-stale-issues")
+    log = CurrentTable(root, ["issue_id"], "issue_id bigint, alerts array<struct<quiet_since:timestamp,alert_at:timestamp>>")
+    activity = issue_activity(*(stream_table(spark, tables_dir, name, files_per_batch) for name in ("issues", "issue_events")))
+    histories = activity.groupBy("id").agg(F.max("is_issue").alias("is_issue"), F.collect_set(F.struct("at", "effect")).alias("history"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where("is_issue")
+        spells = lifecycle.quiet_spells(batch.select("id", F.inline("history")), QUIET_DAYS, window.as_of)
+        alerts = spells.groupBy("id").agg(F.collect_list(F.struct("quiet_since", "alert_at")).alias("alerts"))
+        log.write_batch(batch.select("id").join(alerts, "id", "left").withColumnRenamed("id", "issue_id"), batch_id)
+
+    run_until_drained(histories, ck, handle)
+    found = log.current(spark)
+    return found.select("issue_id", F.inline("alerts"))
+
+
+def stream_commit_sessions(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None,
+                           checkpoint: str | None = None, table: str | None = None, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Working sessions from a commit stream; a late commit can join two sessions into one.
+
+    The stream keeps each commit once. Sessions are put together when the table is read.
+    """
+    prepare(spark)
+    ck, root = (checkpoint, table) if checkpoint else _folders(spark, "stream-commit-sessions")
+    key = ["author_id", "repo", "sha"]
+    log = CurrentTable(root, key, "author_id string, repo string, sha string, author_date timestamp")
+    commits = commits_since(stream_table(spark, tables_dir, "commits", files_per_batch), window.cutoff).where("author_id is not null")
+    run_until_drained(commits.select(*key, "author_date").dropDuplicates(key), ck, log.write_batch, mode="append")
+    return work_sessions(log.current(spark))

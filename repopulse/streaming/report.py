@@ -19,7 +19,7 @@ from repopulse.plans.window import DEFAULT_WINDOW, ReportWindow
 from repopulse.schemas import TABLES
 from repopulse.session import output_dir, prepare
 from repopulse.sources.tables import read_table
-from repopulse.streaming.upsert_log import run_until_drained, stream_table
+from repopulse.streaming.current_table import run_until_drained, stream_table
 
 STREAMED = ("commits", "issues", "pull_requests", "stars", "assets")
 

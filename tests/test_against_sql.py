@@ -7,7 +7,8 @@ import os
 import duckdb
 import pytest
 
-from repopulse.plans import health, health_sql, insights, maintenance, metrics, metrics_sql
+from repopulse.plans import health, health_sql, insights, maintenance, metrics, metrics_sql, people, people_sql, pulls, pulls_sql
+from repopulse.streaming import jobs
 
 CASES = {}
 for _name in ["commits_since", "assign_period_weekly", "assign_period_monthly", "commit_activity_weekly",
@@ -29,6 +30,12 @@ for _name in ["bus_factor_by_repo", "contributor_overlap_by_repo", "issue_backlo
               "release_adoption_weekly", "release_activity"]:
     CASES[_name] = (getattr(health, _name), getattr(health_sql, f"{_name.upper()}_SQL"))
 
+for _name in ["merge_survival_monthly", "pull_requests_open_at_release", "first_response_monthly"]:
+    CASES[_name] = (getattr(pulls, _name), getattr(pulls_sql, f"{_name.upper()}_SQL"))
+for _name in ["similar_identities", "fork_overlap", "commit_sessions", "refetch_worklist"]:
+    CASES[_name] = (getattr(people, _name), getattr(people_sql, f"{_name.upper()}_SQL"))
+CASES["stream_stale_issues"] = (jobs.stream_stale_issues, pulls_sql.STALE_ISSUES_SQL)
+
 TABLES = ["commits", "issues", "pull_requests", "stars", "users", "assets", "raw_authors", "releases", "issue_events",
           "pull_request_events"]
 
