@@ -32,10 +32,11 @@ def slices(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
         yield texts[low:high]
 
 
-def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, pa.Array]], **types: str) -> DataFrame:
+def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, pa.Array]], part_bytes: int | None = None, **types: str) -> DataFrame:
     """``df`` with the columns that ``make`` returns for each batch; existing columns of these names give way.
 
-    ``types`` names the columns and their Spark types. The rest of a row passes through as it is.
+    ``types`` names the columns and their Spark types. The rest of a row passes through as it is. With
+    ``part_bytes``, a batch is cut into parts with about so much of ``text``, and each is passed on when it is done.
     """
     bounded(df.sparkSession)
     kept = df.drop(*types)
@@ -44,7 +45,11 @@ def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, pa.Arr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = make(batch)
-            yield pa.RecordBatch.from_arrays([*(batch[k] for k in names), *(made[k] for k in types)], [*names, *types])
+            low = 0
+            for rows in map(len, slices(batch["text"], part_bytes)) if part_bytes else [len(batch)]:
+                part = batch.slice(low, rows)
+                made = make(part)
+                yield pa.RecordBatch.from_arrays([*(part[k] for k in names), *(made[k] for k in types)], [*names, *types])
+                low += rows
 
     return df.mapInArrow(run, schema)

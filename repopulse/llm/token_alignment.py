@@ -15,13 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
-from repopulse.llm.batches import add_columns, bounded, read_table, slices
+from repopulse.llm.batches import add_columns, bounded, read_table
 from repopulse.llm.bpe import byte_letters
 from repopulse.session import output_dir, shared_dir
 
@@ -111,8 +112,15 @@ def group_tokens(links: Links) -> tuple[np.ndarray, np.ndarray]:
     return group[:n], group[n:]
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
+def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Each text's values as little-endian 32-bit integers; text i has those from ``starts[i]`` on."""
+    packed, ends = values.astype("<u4").tobytes(), (4 * starts).tolist()
+    return pa.array([packed[low:high] for low, high in zip(ends, ends[1:])], pa.binary())
+
+
+def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all texts, and how many each has."""
+    return np.frombuffer(b"".join(packed.to_pylist()), "<u4").astype(np.int64), pc.binary_length(packed).to_numpy() // 4
 
 
 def _align(encoders: Encoders, texts: pa.Array) -> list[pa.Array]:
@@ -120,16 +128,17 @@ def _align(encoders: Encoders, texts: pa.Array) -> list[pa.Array]:
     a_starts, b_starts = (np.r_[0, np.cumsum(list(map(len, ids)))] for ids in (a, b))
     a_ids, b_ids = (np.concatenate([np.array(ids, np.int32) for ids in x]) for x in (a, b))
     if not len(a_ids):
-        return [_lists(a_ids, a_starts)] * 4
+        return [_pack(a_ids, a_starts)] * 4
     links = link(encoders.sizes.a[a_ids], encoders.sizes.b[b_ids])
     a_group, b_group = group_tokens(links)
     starts = np.r_[0, np.cumsum(links.ends_group)][b_starts]
-    return [_lists(a_ids, a_starts), _lists(b_ids, b_starts), _lists(np.bincount(a_group), starts), _lists(np.bincount(b_group), starts)]
+    return [_pack(a_ids, a_starts), _pack(b_ids, b_starts), _pack(np.bincount(a_group), starts), _pack(np.bincount(b_group), starts)]
 
 
 def align(docs: DataFrame, files: tuple[str, bytes]) -> DataFrame:
     """Add the token ids of both tokenizers, ``a_ids`` and ``b_ids``, and how many of each form each group, ``a_counts`` and ``b_counts``.
 
+    All four are packed as little-endian unsigned 32-bit integers.
     A group ends wherever tokens of both kinds end. Texts are encoded with one space before them, without
     special tokens. Null and empty texts, and those that a tokenizer changes, have no tokens.
     Existing columns of these names are replaced.
@@ -137,15 +146,14 @@ def align(docs: DataFrame, files: tuple[str, bytes]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(files)
 
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        parts = [_align(_shared(shared), texts) for texts in slices(batch["text"], CHUNK_BYTES)]
-        return dict(zip(("a_ids", "b_ids", "a_counts", "b_counts"), map(pa.concat_arrays, zip(*parts))))
+        return dict(zip(("a_ids", "b_ids", "a_counts", "b_counts"), _align(_shared(shared), batch["text"])))
 
-    return add_columns(docs, make, a_ids="array<int>", b_ids="array<int>", a_counts="array<int>", b_counts="array<int>")
+    return add_columns(docs, make, CHUNK_BYTES, a_ids="binary", b_ids="binary", a_counts="binary", b_counts="binary")
 
 
 def _linked_pairs(sizes: TokenSizes, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The id pair (``a * 2**32 + b``) of the link from each ``a`` token and from each ``b`` token, and which of the latter are links."""
-    a, b = (batch[k].flatten().to_numpy().astype(np.int64) for k in ("a_ids", "b_ids"))
+    a, b = (_unpack(batch[k])[0] for k in ("a_ids", "b_ids"))
     if not len(a):
         return a, b, np.zeros(0, bool)
     links = link(sizes.a[a], sizes.b[b])
@@ -181,8 +189,9 @@ def _frequent(pairs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return pairs, None
 
 
-def _sums(values: np.ndarray, lists: pa.Array) -> np.ndarray:
-    return np.diff(np.r_[0, np.cumsum(values)][lists.offsets.to_numpy() - lists.offsets[0].as_py()])
+def _sums(values: np.ndarray, packed: pa.Array) -> np.ndarray:
+    """The sum of each text's values, one per packed id."""
+    return np.diff(np.r_[0, np.cumsum(values)][np.r_[0, np.cumsum(pc.binary_length(packed).to_numpy() // 4)]])
 
 
 def describe(aligned: DataFrame, pairs: DataFrame, sizes: TokenSizes) -> DataFrame:
@@ -205,11 +214,11 @@ def describe(aligned: DataFrame, pairs: DataFrame, sizes: TokenSizes) -> DataFra
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         of_a, of_b, real = _linked_pairs(sizes, batch)
         best, total = 0, 0
-        for wanted, lists, linked in ((of_a, batch["a_ids"], True), (of_b, batch["b_ids"], real)):
+        for wanted, ids, linked in ((of_a, batch["a_ids"], True), (of_b, batch["b_ids"], real)):
             if len(wanted):
                 at, found = find(wanted)
                 found &= linked
-                best, total = best + _sums(found & table.value[2][at].astype(bool), lists), total + _sums(found * table.value[1][at], lists)
+                best, total = best + _sums(found & table.value[2][at].astype(bool), ids), total + _sums(found * table.value[1][at], ids)
         if not names:
             names.extend(f"{i}{end}" for ids, last in ((sizes.a, "|"), (sizes.b, ";")) for i in range(len(ids)) for end in (",", last))
         digests = [hashlib.sha256(s.encode()).hexdigest() if s else "" for s in spell_groups(batch, names, len(sizes.a))]
@@ -220,7 +229,8 @@ def describe(aligned: DataFrame, pairs: DataFrame, sizes: TokenSizes) -> DataFra
         for batch in batches:
             of_a, of_b, real = _linked_pairs(sizes, batch)
             row = batch["row"].to_numpy()
-            rows = np.r_[np.repeat(row, batch["a_ids"].value_lengths()), np.repeat(row, batch["b_ids"].value_lengths())[real]]
+            a_row, b_row = (np.repeat(row, pc.binary_length(batch[k]).to_numpy() // 4) for k in ("a_ids", "b_ids"))
+            rows = np.r_[a_row, b_row[real]]
             wanted = np.r_[of_a, of_b[real]]
             if len(wanted):
                 missing = ~find(wanted)[1]
@@ -237,7 +247,7 @@ def describe(aligned: DataFrame, pairs: DataFrame, sizes: TokenSizes) -> DataFra
 
 def spell_groups(batch: pa.RecordBatch, names: list[str], b_from: int) -> Iterator[str]:
     """Each text's groups as ``a,a|b;a|b,b``. ``names`` spells id i at 2i, and at 2i + 1 as the last of its kind in a group; ids of ``b`` follow from ``b_from``."""
-    a, b, a_counts, b_counts = (batch[k].flatten().to_numpy().astype(np.int64) for k in ("a_ids", "b_ids", "a_counts", "b_counts"))
+    (a, a_sizes), (b, b_sizes), (a_counts, _), (b_counts, _) = (_unpack(batch[k]) for k in ("a_ids", "b_ids", "a_counts", "b_counts"))
     a_ends, b_ends = np.cumsum(a_counts), np.cumsum(b_counts)
     spelled = np.empty(len(a) + len(b), np.int64)
     a_codes, b_codes = 2 * a, 2 * (b + b_from)
@@ -245,7 +255,7 @@ def spell_groups(batch: pa.RecordBatch, names: list[str], b_from: int) -> Iterat
     b_codes[b_ends - 1] += 1
     spelled[np.arange(len(a)) + np.repeat(b_ends - b_counts, a_counts)] = a_codes
     spelled[np.arange(len(b)) + np.repeat(a_ends, b_counts)] = b_codes
-    ends = np.cumsum(np.asarray(batch["a_ids"].value_lengths()) + np.asarray(batch["b_ids"].value_lengths())).tolist()
+    ends = np.cumsum(a_sizes + b_sizes).tolist()
     for low, high in zip([0, *ends], ends):
         yield "".join(map(names.__getitem__, spelled[low:high].tolist()))[:-1]
 
@@ -259,6 +269,6 @@ def document_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     align(docs, files).drop("text").write.parquet(folder)
     aligned = spark.read.parquet(folder)
     weighed = describe(aligned, count_links(aligned, sizes), sizes)
-    n_a, n_b, n_groups = (F.size(k).cast("long") for k in ("a_ids", "b_ids", "a_counts"))
+    n_a, n_b, n_groups = (F.expr(f"octet_length({k}) div 4") for k in ("a_ids", "b_ids", "a_counts"))
     return weighed.select("doc_id", n_a.alias("n_a"), n_b.alias("n_b"), n_groups.alias("n_groups"), (n_a + n_b - n_groups).alias("n_links"),
                           "n_best", "count_sum", "groups_sha256")

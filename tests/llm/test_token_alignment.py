@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -64,13 +65,13 @@ def test_groups_and_links_equal_the_overlaps_of_byte_ranges(aligned, files, enco
         links[n] = [(x, y) for low, high, x in a for l, h, y in b if l < high and low < h] if len(a) < 1000 else []
         cuts = sorted({h for _, h, _ in a} & {h for _, h, _ in b})
         groups[n] = [[sum(low < h <= high for _, h, _ in side) for low, high in zip([0, *cuts], cuts)] for side in (a, b)]
-    rows = {r.doc_id: r for r in aligned.collect()}
+    rows = {r.doc_id: {k: np.frombuffer(r[k], "<u4").tolist() for k in ("a_ids", "b_ids", "a_counts", "b_counts")} for r in aligned.collect()}
     for n, text in enumerate(TEXTS):
-        assert (rows[n].a_ids, rows[n].b_ids) == whole_text_ids(encoders, library, text), n
-        assert [rows[n].a_counts, rows[n].b_counts] == groups[n], n
-    assert not rows[8].a_ids and rows[9].a_ids
+        assert (rows[n]["a_ids"], rows[n]["b_ids"]) == whole_text_ids(encoders, library, text), n
+        assert [rows[n]["a_counts"], rows[n]["b_counts"]] == groups[n], n
+    assert not rows[8]["a_ids"] and rows[9]["a_ids"]
 
-    short = aligned.where(F.size("a_ids") < 1000)
+    short = aligned.where(F.octet_length("a_ids") < 4000)
     total = Counter(pair for found in links.values() for pair in found)
     most = {}
     for (_, b), n in total.items():
