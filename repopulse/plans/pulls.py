@@ -1,4 +1,4 @@
-"""Pull requests over time: how long they stay unmerged, how many are open at a release, and how soon they are answered."""
+"""Issues and pull requests over time: how long they stay unmerged, how many are open at a release, how soon they are answered, and their usual course."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.periods import month_label
-from repopulse.operators import lifecycle, survival
+from repopulse.operators import lifecycle, patterns, survival
 from repopulse.operators.state import current_state
 from repopulse.plans.window import DEFAULT_WINDOW, ReportWindow
 from repopulse.session import prepare
 from repopulse.sources.tables import read_table
 
 SURVIVAL_DAYS = (1, 7, 30, 90)
+COMMON_SHARE = 0.01
 
 
 def merge_survival_monthly(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -99,3 +100,12 @@ def first_response_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     sums = waits.select("*", F.sum(answered).over(upto).alias("upto"), F.sum(answered).over(Window.partitionBy(*key)).alias("answered"))
     return sums.groupBy(*key).agg(F.sum("items").alias("opened"), F.max("answered").alias("answered"),
                                   (F.min(F.when(F.expr("2 * upto >= answered and waited is not null"), F.col("waited"))) / 3600).alias("median_hours"))
+
+
+def issue_event_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courses of labels, closings and reopenings that at least one issue in a hundred takes."""
+    prepare(spark)
+    events = read_table(spark, tables_dir, "issue_events").dropDuplicates(["id"]).select(
+        "issue_id", "created_at", "id", F.concat_ws(":", "event", "label").alias("item"))
+    found = patterns.frequent_courses(events, "issue_id", ["created_at", "id"], "item", COMMON_SHARE)
+    return found.withColumnRenamed("histories", "issues")

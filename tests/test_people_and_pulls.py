@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from repopulse.operators import lifecycle, rank, segments, sessions, similar_text, survival
+from repopulse.operators import lifecycle, patterns, rank, segments, sessions, similar_text, survival
 from repopulse.plans import people, popularity, pulls
 from repopulse.schemas import TABLES
 
@@ -122,6 +122,20 @@ def test_quiet_spells(spark):
     assert sorted((r.id, r.quiet_since, r.alert_at) for r in found) == [(1, at(0), at(30)), (1, at(100), at(130)), (3, at(110), at(140))]
 
 
+def test_courses_equal_all_subsequences(spark):
+    rng = random.Random(9)
+    histories = [rng.choices("abc", k=rng.randint(1, 6)) for _ in range(40)] + [["d"]]
+    rows = [(n, i, x) for n, history in enumerate(histories) for i, x in enumerate(history)]
+    rng.shuffle(rows)
+    found = patterns.frequent_courses(spark.createDataFrame(rows, "k long, n long, x string"), "k", ["n"], "x", 0.2).collect()
+    counts = {}
+    for history in histories:
+        for pattern in {p for size in range(1, 7) for p in itertools.combinations(history, size)}:
+            counts[pattern] = counts.get(pattern, 0) + 1
+    assert {tuple(r.pattern): r.histories for r in found} == {p: n for p, n in counts.items() if n >= 0.2 * len(histories)}
+    assert patterns.frequent_courses(spark.createDataFrame([], "k long, n long, x string"), "k", ["n"], "x", 0.2).count() == 0
+
+
 def test_profiles_rollup_and_segments_on_small_tables(spark, tmp_path):
     commit = {"committer_date": at(0), "message": "m"}
     write(spark, tmp_path, "raw_authors", [{"id": "i1", "name": "Ann", "email": "a@x"}, {"id": "i2", "name": "Ann", "email": "b@x"}, {"id": "i3", "name": None, "email": "B@x"}])
