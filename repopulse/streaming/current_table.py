@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import functools
 import operator
-import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repopulse.schemas import TABLES
+from repopulse.sources.tables import table_path
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -24,12 +24,11 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table read as a stream with its declared schema, files in arrival order.
 
-    ``<tables_dir>/<name>.parquet`` may be a folder that files arrive in, or a
-    single file (read through a one-file pattern).
+    ``<tables_dir>/<name>.parquet`` may be a folder that files arrive in, or a single file. A stream takes
+    a plain path for a folder, so the path is given as a pattern that only it matches.
     """
-    path = os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir else f"{tables_dir}/{name}.parquet"
-    if not os.path.isdir(path) and "://" not in path:
-        path = f"{path[:-1]}[{path[-1]}]"
+    path = table_path(tables_dir, name)
+    path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
