@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_ROWS = 2000
 BATCH_BYTES = 8 << 20
@@ -24,6 +25,17 @@ def bounded(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def with_own_columns(df: DataFrame, used: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(df)`` with the columns of ``df``, whatever helper columns ``change`` adds on its way.
+
+    ``change`` sees the columns in ``used`` under their names and all others under names that no
+    helper has, so that it can't overwrite them.
+    """
+    names = [c if c in used else f"own_column_{i}" for i, c in enumerate(df.columns)]
+    changed = change(df.toDF(*names))
+    return changed.select(*(F.col(f"`{name}`").alias(c) for name, c in zip(names, df.columns)))
+
+
 def slices(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
     """The texts in order, in parts of about ``most_bytes``; a longer text is a part of its own."""
     part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // most_bytes
@@ -40,8 +52,9 @@ def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, pa.Arr
     """
     bounded(df.sparkSession)
     kept = df.drop(*types)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), *(f"`{k}` {v}" for k, v in types.items())])
     names = kept.columns
+    columns = {f.name: f.dataType.simpleString() for f in kept.schema} | types
+    schema = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from repopulse.llm.batches import add_columns, read_table
 
-MOST_WORDS_KEPT = 200_000
+#: A worker keeps so many words of at most so many letters.
+MOST_WORDS_KEPT, LONGEST_KEPT = 100_000, 64
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 
@@ -43,9 +44,11 @@ class WordEncoder(dict):
             self.merges[self.vocabulary[left], self.vocabulary[right]] = rank, self.vocabulary[left + right]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MOST_WORDS_KEPT:
-            self.clear()
-        packed = self[word] = np.array(self.encode(word), "<u4").tobytes()
+        packed = np.array(self.encode(word), "<u4").tobytes()
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= MOST_WORDS_KEPT:
+                self.clear()
+            self[word] = packed
         return packed
 
     def encode(self, word: str) -> list[int]:

@@ -86,7 +86,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, repeated: int =
 
     Turns are ordered by number, equal numbers by role and text, null numbers first; repeated rows
     are turns of their own. Null roles and texts count as empty. A conversation's first system turn
-    is kept in all of its windows. Tokens are counted as words between white space plus markup.
+    is kept in all of its windows, and not repeated as context besides. Tokens are counted as words between white space plus markup.
 
     Long conversations are cut into segments by turn number, which different tasks format; the
     turns just before a segment are its context. ``segment`` and ``window`` give the order.
@@ -116,6 +116,8 @@ def _windows(batches: Iterator[pa.RecordBatch], budget: int, repeated: int) -> I
     for (conversation, segment), own in groupby(_rows(batches, "conv_id", "segment", "kind", "role", "text"), lambda r: r[:2]):
         system, system_at, turns, new, count = None, -1, [], 0, 0
         for _, _, kind, role, text in own:
+            if kind == 1 and (role, text) == system:
+                continue
             if kind == 0 or kind == 2 and role == SYSTEM_ROLE and system is None:
                 system, system_at = (role, text), len(turns) if kind else -1
             if kind:
@@ -124,7 +126,8 @@ def _windows(batches: Iterator[pa.RecordBatch], budget: int, repeated: int) -> I
             if len(turns) >= 2 * SEGMENT:
                 out = _segment_windows(turns, new, system, system_at, budget, repeated)
                 yield _batch(conversation, segment, count, out)
-                turns, new, system_at, count = turns[-CONTEXT:], CONTEXT, -1, count + len(out)
+                turns = [t for t in turns[-CONTEXT:] if t != system]
+                new, system_at, count = len(turns), -1, count + len(out)
         yield _batch(conversation, segment, count, _segment_windows(turns, new, system, system_at, budget, repeated))
 
 

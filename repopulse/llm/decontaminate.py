@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.batches import add_columns, read_table
+from repopulse.llm.batches import add_columns, read_table, with_own_columns
 from repopulse.llm.hashing import PUNCTUATION, Words, hash_words, windows
 
 WINDOW_WORDS = 10
@@ -146,11 +146,15 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WIND
                 texts[i] = b"\n".join(raw[a:b] for a, b in zip(ends, [*(s["start"] for s in spans), len(raw)])).decode()
         return {"text": pa.array(texts, pa.string())}
 
-    found = find_contamination(docs, benchmark, size).where(F.col("n_hit") <= most * F.col("n_words"))
-    left = add_columns(found, cut, text="string")
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("n_hit") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+    def clean(own: DataFrame) -> DataFrame:
+        found = find_contamination(own, benchmark, size).where(F.col("n_hit") <= most * F.col("n_words"))
+        left = add_columns(found, cut, text="string")
+        if "n_chars" not in docs.columns:
+            return left
+        n_chars = F.when(F.col("n_hit") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        return left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
+
+    return with_own_columns(docs, ("text", "n_chars"), clean)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,5 +21,5 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str, most: int = MOST_R
     """
     known = labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(column).alias("label"))
     share = most / max(known.count(), 1)
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000))
+    chosen = known.where(F.xxhash64("doc_id") <= min(int(share * 2**64) - 2**63, 2**63 - 1))
     return docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")  # about ``most`` rows

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repopulse.llm.batches import add_columns, bounded, read_table
+from repopulse.llm.batches import add_columns, bounded, read_table, with_own_columns
 from repopulse.llm.hashing import distinct, hash_words, mix, windows
 from repopulse.operators.graph import connected_components, with_least
 from repopulse.session import shared_dir
@@ -290,12 +290,15 @@ def drop_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """``docs`` with one row of each component, of the smallest ``doc_id``, and no repeated rows; rows without an id stay."""
     rows = _components(docs.where(F.col("doc_id").isNotNull()), words, percent).groupBy("doc_id", "text_key").agg(
         F.max("first").alias("kept"), F.count("*").alias("n")).where(~F.col("kept") | (F.col("n") > 1)).checkpoint()
-    keyed, keys = docs.withColumn("text_key", _text_key()), ["doc_id", "text_key"]
-    out = keyed.join(rows, keys, "left_anti").select(*docs.columns)
+    keys = ["doc_id", "text_key"]
     repeated = rows.where("kept").select(*keys)
-    if repeated.isEmpty():
-        return out
-    return out.unionByName(keyed.join(repeated, keys, "left_semi").dropDuplicates(keys).select(*docs.columns))
+
+    def keep(own: DataFrame) -> DataFrame:
+        keyed = own.withColumn("text_key", _text_key())
+        out = keyed.join(rows, keys, "left_anti")
+        return out if repeated.isEmpty() else out.unionByName(keyed.join(repeated, keys, "left_semi").dropDuplicates(keys))
+
+    return with_own_columns(docs, ("doc_id", "text"), keep)
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,8 +75,9 @@ def _train(rows: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
 
 
 def train(sample: DataFrame) -> np.ndarray:
-    """The mean of the weights that learners reach on a few thousand rows (``text``, ``label``) each.
+    """The mean of the weights that learners reach on a few thousand rows (``doc_id``, ``text``, ``label``) each.
 
+    Rows are dealt and ordered by their ids, so the same sample gives the same weights in any order.
     Weights are 0, and every score 0.5, if there is nothing to learn from.
     """
     spark = sample.sparkSession
@@ -97,7 +98,8 @@ def train(sample: DataFrame) -> np.ndarray:
             index = np.flatnonzero(weights)
             yield pa.RecordBatch.from_arrays([pa.array(index), pa.array(weights[index])], ["i", "w"])
 
-    own = sample.select("text", F.col("label").cast("int")).repartition(learners, F.xxhash64("doc_id"))
+    own = (sample.select("doc_id", "text", F.col("label").cast("int")).repartition(learners, F.xxhash64("doc_id"))
+           .sortWithinPartitions("doc_id", "text", "label").drop("doc_id"))
     weights = np.zeros((1 << BITS) + 1)
     for r in own.mapInArrow(run, "i long, w double").groupBy("i").agg(F.sum("w").alias("w")).toPandas().itertuples():
         weights[r.i] = r.w / learners

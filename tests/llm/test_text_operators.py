@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -247,11 +248,42 @@ def test_classifiers_take_odd_tables(docs, none, labels):
 
 
 def test_disguised_insults_match_and_exceptions_do_not():
-    machine = toxicity._automaton({"idiot": 8.0, "trash": 8.0})
+    machine = toxicity.automaton({"idiot": 8.0, "trash": 8.0, "git ": 8.0})
     weight = lambda text: toxicity.match_weight(machine, text)
     assert weight("you IDIOT!") == weight("you 1d10t") == weight("you іdіоt") == weight("such ïdiots") > 7
     assert weight("put it in the trash can.") == weight("") == weight("not an eidiot") == 0
     assert weight("trash in the trash can") > 7
+    for text in ("“idiot”", "«idiot»", "well—idiot", "idi\u0301ot", "git", "a git…"):
+        assert weight(text) > 7, text
+    assert weight("digit") == weight("gitter") == 0
+    assert toxicity.match_weight(toxicity.automaton({"idiot": 8.0}, ["The Idiot"]), "read «The Idiot», 1869") == 0
+
+
+def test_match_weights_equal_a_look_at_every_word():
+    rng = random.Random(1)
+    lexicon = {"trash": 3.0, "trashy": 5.0, "can": 1.0, "clown": 2.0, "git ": 4.0}
+    machine = toxicity.automaton(lexicon)
+    for _ in range(300):
+        words = rng.choices(["trash", "can", "trashy", "clown", "fish", "circus", "git", "gitter", "cans", "bin"], k=rng.randrange(30))
+        total = 0.0
+        for i, word in enumerate(words):
+            near = [(words[j:j + 2], j) for j in (i - 1, i) if j >= 0]
+            if not any(" ".join(pair) in toxicity.EXCEPTIONS for pair, _ in near):
+                total += max((w for stem, w in lexicon.items() if f"{word} ".startswith(stem)), default=0.0)
+        assert toxicity.match_weight(machine, "—".join(words)) == pytest.approx(total / (1 + math.log1p((max(len(words), 1) + 1) / 500)))
+
+
+def test_quality_weights_do_not_depend_on_row_order(docs, labels):
+    sample = quality.labelled(docs, labels, "quality")
+    once = quality.train(sample.repartition(1))
+    assert once.any() and (once == quality.train(sample.repartition(5, "text"))).all()
+
+
+def test_system_turns_are_not_repeated_as_context(spark):
+    # A conversation made up for the test, whose system turn stands just before a segment's boundary.
+    rows = [(1, i, "system" if i == chat.SEGMENT - 3 else "user", f"turn {i}") for i in range(chat.SEGMENT - 20, chat.SEGMENT + 20)]
+    for r in chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect():
+        assert [role for role, _ in chat.parse(r.text)].count("system") == 1
 
 
 def test_chat_windows_keep_every_turn_once(spark):
