@@ -7,25 +7,27 @@ of ``documents``; the last returns token ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repopulse.llm import bpe, decontaminate, near_duplicates, quality, toxicity
-from repopulse.llm.batches import read_table
+from repopulse.llm.batches import read_table, with_own_columns
 from repopulse.llm.labels import labelled
 from repopulse.session import output_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier thinks are junk; without labels, all stay."""
+    """Drop documents that the quality classifier thinks are junk; without labels, all stay.
+
+    Null and empty texts have no words to judge and get the classifier's bias, so they all stay or all go.
+    """
     labels = read_table(spark, tables_dir, "labels")
     weights = quality.train(labelled(read_table(spark, tables_dir, "documents"), labels, "quality"))
-    return quality.score(docs, weights, "__score").where(F.col("__score") >= 0.5).select(*docs.columns)
+    return with_own_columns(docs, ("text",), lambda own: quality.score(own, weights).where("score >= 0.5"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose toxicity score reaches one half."""
+    """Drop documents whose toxicity score reaches one half; null and empty texts score 0 and stay."""
     lexicon, middle = toxicity.learn(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    return toxicity.score(docs, lexicon, middle, "__score").where(F.col("__score") < 0.5).select(*docs.columns)
+    return with_own_columns(docs, ("text",), lambda own: toxicity.score(own, lexicon, middle).where("score < 0.5"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +41,9 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every text, packed, with their number."""
-    return bpe.encode(docs, bpe.default_tokenizer()).select("doc_id", "lang", "source", "n_tokens", "token_ids")
+    """Token ids of every text, packed, with their number; null and empty texts have none."""
+    texts = docs.select("doc_id", "lang", "source", "text")
+    return bpe.encode(texts, bpe.default_tokenizer()).select("doc_id", "lang", "source", "n_tokens", "token_ids")
 
 
 STAGES = [("quality", keep_good), ("toxicity", drop_toxic), ("near duplicates", keep_one_of_each), ("decontamination", remove_benchmarks), ("tokens", tokenise)]
