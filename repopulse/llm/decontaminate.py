@@ -76,13 +76,13 @@ class WindowSet:
                         yield text, first, first + width, items
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, cut: bool = False) -> DataFrame:
     """Add what each text shares with the benchmark's windows.
 
     New columns (existing ones of these names are replaced): ``n_words``; ``n_hit``, the words
     inside any occurrence of a window; ``hit_items``, the sorted ids of the items concerned; and
     ``hit_spans``, the byte ranges of runs of hit words. Null and empty texts have no words. An
-    empty benchmark hits nothing.
+    empty benchmark hits nothing. With ``cut``, a line break takes the place of each run in ``text``.
     """
     spark = docs.sparkSession
     found = benchmark_windows(benchmark, size)
@@ -90,12 +90,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     out = docs.withColumn("hit_spans", F.array().cast(SPANS)).withColumn("hit_items", F.array().cast("array<string>"))
     for block in range(blocks):  # each block is bounded, and so is what a worker holds at a time
         known = spark.sparkContext.broadcast(found.where(F.pmod("hash", F.lit(blocks)) == block).collect())
-        out = _scan(out, known)
+        out = _scan(out, known, cut and block == blocks - 1)
     return out
 
 
-def _scan(docs: DataFrame, known: Broadcast) -> DataFrame:
-    """Add one block's hits to those found so far."""
+def _without(text: str | None, spans: list[dict]) -> str | None:
+    """The text with a line break instead of each byte range."""
+    if not spans:
+        return text
+    raw, ends = text.encode(), [0, *(s["end"] for s in spans)]
+    return b"\n".join(raw[a:b] for a, b in zip(ends, [*(s["start"] for s in spans), len(raw)])).decode()
+
+
+def _scan(docs: DataFrame, known: Broadcast, cut: bool) -> DataFrame:
+    """Add one block's hits to those found so far; ``cut`` them out in the same pass, which spares a second worker."""
     built: list[WindowSet] = []
 
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -126,10 +134,14 @@ def _scan(docs: DataFrame, known: Broadcast) -> DataFrame:
                 n_hit[at + text] = hit[a:b].sum()
                 spans[at + text] = [{"start": int(w.starts[a + i] - offsets[text]), "end": int(w.ends[a + j - 1] - offsets[text])}
                                     for i, j in zip(edges[::2], edges[1::2])]
-        return {"n_words": pa.array(n_words), "n_hit": pa.array(n_hit), "hit_items": pa.array(items, pa.list_(pa.string())),
+        made = {"n_words": pa.array(n_words), "n_hit": pa.array(n_hit), "hit_items": pa.array(items, pa.list_(pa.string())),
                 "hit_spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))}
+        if cut:
+            made["text"] = pa.array([_without(text.as_py(), own) for text, own in zip(batch["text"], spans)], pa.string())
+        return made
 
-    return add_columns(docs, make, n_words="bigint", n_hit="bigint", hit_items="array<string>", hit_spans=SPANS)
+    text = {"text": "string"} if cut else {}
+    return add_columns(docs, make, n_words="bigint", n_hit="bigint", hit_items="array<string>", hit_spans=SPANS, **text)
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, most: float = 0.5) -> DataFrame:
@@ -138,17 +150,8 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WIND
     A line break takes a passage's place. The columns stay as they are, ``n_chars`` included if
     there is one: it is counted anew. Texts without hits are left alone.
     """
-    def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        texts = batch["text"].to_pylist()
-        for i, spans in enumerate(batch["hit_spans"].to_pylist()):
-            if spans:
-                raw, ends = texts[i].encode(), [0, *(s["end"] for s in spans)]
-                texts[i] = b"\n".join(raw[a:b] for a, b in zip(ends, [*(s["start"] for s in spans), len(raw)])).decode()
-        return {"text": pa.array(texts, pa.string())}
-
     def clean(own: DataFrame) -> DataFrame:
-        found = find_contamination(own, benchmark, size).where(F.col("n_hit") <= most * F.col("n_words"))
-        left = add_columns(found, cut, text="string")
+        left = find_contamination(own, benchmark, size, cut=True).where(F.col("n_hit") <= most * F.col("n_words"))
         if "n_chars" not in docs.columns:
             return left
         n_chars = F.when(F.col("n_hit") > 0, F.length("text")).otherwise(F.col("n_chars"))
