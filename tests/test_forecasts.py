@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from repopulse.plans import forecasts
+from repopulse.plans.window import DEFAULT_WINDOW, ReportWindow
 from repopulse.sources.tables import read_table
 
 
@@ -33,6 +34,28 @@ def test_star_forecast_over_the_tables(spark, sf001):
     assert {r["period"] for r in out.where(F.col("step") == 1).collect()} == {"2027-W01"}
 
 
+def test_only_full_weeks_count(spark):
+    # Made-up stars: on the Wednesday the window opens, in two full weeks (one over New Year), and on its last Monday.
+    days = ["2025-12-17", "2025-12-22", "2025-12-28", "2025-12-29", "2026-01-04", "2026-01-05"]
+    stars = spark.createDataFrame([("o/r", i, dt.datetime.fromisoformat(d)) for i, d in enumerate(days)], "repo string, user_id long, starred_at timestamp")
+    users = spark.createDataFrame([(i, "User") for i in range(6)], "id long, type string")
+    history = forecasts.weekly_star_history(stars, users, ReportWindow("2025-12-17", "2026-01-05"))
+    assert sorted(map(tuple, history.collect())) == [("o/r", 1, 2), ("o/r", 2, 2)]
+    assert forecasts.weekly_star_history(stars, users, ReportWindow("2025-12-17", "2025-12-20")).count() == 0
+
+
+def test_forecasts_beat_the_mean_of_the_last_four_weeks(spark, data_root):
+    history = forecasts.weekly_star_history(
+        read_table(spark, f"{data_root}/sf0.1", "stars"), read_table(spark, f"{data_root}/sf0.1", "users"), DEFAULT_WINDOW).toPandas()
+    model, plain = [], []
+    for _, rows in history.sort_values("frame").groupby("repo"):
+        weeks = rows["stars_new"].to_numpy(float)
+        for now in range(150, len(weeks) - 8, 8):
+            model.append(np.abs(forecasts.fitted_forecast(weeks[:now], 8) - weeks[now:now + 8]).mean())
+            plain.append(np.abs(weeks[now - 4:now].mean() - weeks[now:now + 8]).mean())
+    assert np.mean(model) < 0.95 * np.mean(plain)
+
+
 def test_merge_model_learns_a_planted_signal(spark):
     # Made-up pull requests: drafts and one repository merge much more slowly.
     rng = np.random.default_rng(3)
