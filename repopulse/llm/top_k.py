@@ -1,13 +1,14 @@
 """Exact search of the nearest vectors by inner product.
 
-Blocks of queries are broadcast, and every task multiplies them with its share of the vectors, tile
-by tile. A task keeps each query's best list; the lists of all tasks are merged in two levels.
+Queries and vectors are cut into blocks, and every block of queries meets every block of vectors in
+one cell of a grid. A cell's task holds its queries and multiplies them with the vectors as they
+stream by, tile by tile, keeping each query's best list; the lists of all cells are merged in two levels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from repopulse.llm.batches import bounded, read_table
 
-QUERY_BLOCK = 2048
+#: About how many vector components make a block: of the queries that a task holds, and of the vectors that pass by them in one cell.
+BLOCK_VALUES = 1 << 22
 TILE_QUERIES = 512
+MOST_PARTITIONS = 10_000
 NONE = np.iinfo(np.int64).min
 LISTS_A_MERGE = 64
 
@@ -45,8 +48,18 @@ def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np
     return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
 
-def _scan(known, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    query_ids, queries = known.value
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int, bool], pa.RecordBatch]]:
+    """The batches, cut where the cell or the kind of row changes."""
+    for batch in batches:
+        keys = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("query_block", "block", "candidate")])
+        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
+        for low, high in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if high > low:
+                yield tuple(keys[:, low].tolist()), batch.slice(low, high - low)
+
+
+def _search_cell(query_ids: np.ndarray, queries: np.ndarray, batches: Iterator[pa.RecordBatch], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and ids of each query's best vectors; places that none took hold ``NONE``."""
     top = np.full((len(query_ids), k), NONE), np.zeros((len(query_ids), k), np.int64)
     for batch in batches:
         ids = batch["id"].to_numpy()
@@ -63,9 +76,22 @@ def _scan(known, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                 tile[np.arange(len(tile)), at] = NONE
             scores, where = (np.stack(x, 1) for x in zip(*found))
             top[0][rows], top[1][rows] = best_of(np.hstack([top[0][rows], scores]), np.hstack([top[1][rows], where]), k)
-    row, place = np.nonzero(top[0] != NONE)
-    yield pa.RecordBatch.from_arrays([pa.array(query_ids[row]), pa.array(top[1][row, place]), pa.array(top[0][row, place])],
-                                     ["query_id", "vec_id", "score"])
+    return top
+
+
+def _search_grid(width: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search each cell; its queries stand before its candidates."""
+    known = None
+    for (*cell, candidate), runs in groupby(_runs(batches), lambda r: r[0]):
+        parts = (batch for _, batch in runs)
+        if not candidate:
+            ids, vectors = zip(*((batch["id"].to_numpy(), quantize(batch["vector"].to_pylist(), width)) for batch in parts))
+            known = cell, np.concatenate(ids), np.concatenate(vectors)
+        elif known and known[0] == cell:
+            scores, found = _search_cell(*known[1:], parts, k)
+            row, place = np.nonzero(scores != NONE)
+            yield pa.RecordBatch.from_arrays([pa.array(known[1][row]), pa.array(found[row, place]), pa.array(scores[row, place]), pa.array(np.full(len(row), cell[1], np.int32))],
+                                             ["query_id", "vec_id", "score", "block"])
 
 
 def _merge(lists: DataFrame, k: int, *keys: str) -> DataFrame:
@@ -88,15 +114,18 @@ def search(vectors: DataFrame, is_query, k: int) -> DataFrame:
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite)
     queries = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    lists = []
-    for block in range(blocks):
-        own = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").collect()  # about QUERY_BLOCK rows
-        known = spark.sparkContext.broadcast((np.array([r.id for r in own], np.int64), quantize([r.vector for r in own])))
-        lists.append(rows.select("id", "vector").mapInArrow(
-            lambda batches, known=known: _scan(known, k, batches), "query_id long, vec_id long, score long")
-            .withColumn("part", F.spark_partition_id() % LISTS_A_MERGE))
-    merged = _merge(_merge(reduce(DataFrame.union, lists), k, "query_id", "part"), k, "query_id")
+    asked = queries.agg(F.count("*").alias("n"), F.coalesce(F.max(F.size("vector")), F.lit(0)).alias("width")).first()
+    block = max(1, BLOCK_VALUES // max(asked.width, 1))
+    query_blocks = max(1, -(-asked.n // block))
+    blocks = max(3 * spark.sparkContext.defaultParallelism, -(-rows.count() // block))  # work for every core, even with few vectors
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    grid = queries.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("query_block"), every(blocks).alias("block"), F.lit(False).alias("candidate"))
+    grid = grid.unionByName(rows.select("id", "vector", every(query_blocks).alias("query_block"), F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int").alias("block"),
+                                        F.lit(True).alias("candidate")))
+    cell = ["query_block", "block"]
+    lists = (grid.repartition(min(query_blocks * blocks, MOST_PARTITIONS), *cell).sortWithinPartitions(*cell, "candidate").mapInArrow(
+        lambda batches: _search_grid(asked.width, k, batches), "query_id long, vec_id long, score long, block int").withColumn("part", F.col("block") % LISTS_A_MERGE))
+    merged = _merge(_merge(lists, k, "query_id", "part"), k, "query_id")
     return merged.select("query_id", "rank", "vec_id", "score")
 
 

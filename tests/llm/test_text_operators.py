@@ -189,7 +189,7 @@ def test_contamination_over_several_blocks_is_the_same(spark, docs, monkeypatch)
     assert sorted(decontaminate.find_contamination(docs, benchmark).select("doc_id", "n_words", "n_hit", "hit_items", "hit_spans").collect()) == once
 
 
-def test_vector_search_equals_all_products(spark):
+def test_vector_search_equals_all_products(spark, monkeypatch):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.integers(-2, 3, 3) / 4]) for i in range(60)]  # small values, so many ties
     odd = [(60, None), (61, [1.0, None, 0.0]), (62, [float("nan")] * 3), (63, [float("inf")] * 3), (None, [1.0] * 3)]
@@ -200,6 +200,9 @@ def test_vector_search_equals_all_products(spark):
         expected += [(i, rank, j, -s) for rank, (s, j) in enumerate(scores[:4], 1)]
     found = top_k.search(table.repartition(7), F.col("vec_id") % 20 == 0, 4)
     assert sorted(map(tuple, found.collect())) == expected
+    with monkeypatch.context() as small:  # many cells
+        small.setattr(top_k, "BLOCK_VALUES", 3)
+        assert sorted(map(tuple, top_k.search(table, F.col("vec_id") % 20 == 0, 4).collect())) == expected
     assert top_k.search(table.limit(0), F.lit(True), 4).count() == 0
     assert top_k.search(table.where("vec_id < 2"), F.lit(True), 4).count() == 2
     big = np.array([[2.0**40, 3.0]])
