@@ -12,6 +12,8 @@ from repopulse.operators.graph import connected_components
 ASCII_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Address patterns (SQL LIKE, ASCII case ignored) that identify the organisation's people.
 ORG_EMAIL_PATTERNS = ("%quarrywork.example", "%quarry%")
+#: Over how many tasks the identities of one name are spread; a third of all may share one.
+NAME_PARTS = 32
 
 
 def match_emails(authors: DataFrame, patterns: Sequence[str] = ORG_EMAIL_PATTERNS) -> DataFrame:
@@ -25,16 +27,25 @@ def match_emails(authors: DataFrame, patterns: Sequence[str] = ORG_EMAIL_PATTERN
     return authors.where(F.col("email").isNotNull() & (F.col("email") != "") & cond).select("id", "name", "email")
 
 
+def _spread_by_name(authors: DataFrame, names: DataFrame, how: str) -> DataFrame:
+    """Join on the exact ``name``, with the identities of each name spread over ``NAME_PARTS`` tasks.
+
+    ``names`` has a row for each different name, which is copied for every part. Null names never match.
+    """
+    part = F.pmod(F.xxhash64("id", "email"), F.lit(NAME_PARTS)).cast("int")
+    copies = names.where(F.col("name").isNotNull()).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(NAME_PARTS - 1))))
+    return authors.select("id", "name", "email", part.alias("_part")).join(copies, ["name", "_part"], how)
+
+
 def author_aliases(authors: DataFrame, matches: DataFrame) -> DataFrame:
     """Every identity sharing its exact name with a matched identity, once per match.
 
-    An inner equi-join on the name, one hop, duplicates kept; NULL names never
-    match. The matched side is reduced to a count per name before the join,
-    so a name shared by many matches costs one row, and each identity is
+    One hop, duplicates kept; NULL names never match. The matched side is reduced to a count per name
+    before the join, so a name shared by many matches costs one row, and each identity is
     repeated by that count afterwards.
     """
-    per_name = matches.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("_k"))
-    joined = authors.where(F.col("name").isNotNull()).join(per_name, "name", "inner")
+    per_name = matches.groupBy("name").agg(F.count(F.lit(1)).alias("_k"))
+    joined = _spread_by_name(authors, per_name, "inner")
     return joined.select("id", "name", "email", F.explode(F.array_repeat(F.lit(1), F.col("_k").cast("int")))).select(
         "id", "name", "email"
     )
@@ -42,7 +53,8 @@ def author_aliases(authors: DataFrame, matches: DataFrame) -> DataFrame:
 
 def org_identities(authors: DataFrame, patterns: Sequence[str] = ORG_EMAIL_PATTERNS) -> DataFrame:
     """Distinct ids of the organisation's identities: email matches and their name aliases."""
-    return author_aliases(authors, match_emails(authors, patterns)).select("id").distinct()
+    names = match_emails(authors, patterns).select("name").distinct()
+    return _spread_by_name(authors, names, "left_semi").select("id").distinct()
 
 
 def identity_links(authors: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ value counts; heavy hitters use mergeable per-partition summaries.
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -36,21 +38,25 @@ def nearest_rank_quantiles(values: DataFrame, value: str, quantiles: Sequence[fl
                            keys: Sequence[str]) -> DataFrame:
     """Exact nearest-rank quantiles per group: the smallest value with at least ``ceil(q * n)`` values <= it.
 
-    Values are first reduced to (group, value, count), so repeats cost one
-    row; a running count over each group's distinct values in order then
-    finds every quantile in one pass. The window sorts (and may spill) one
-    group's distinct values; nothing is collected into memory.
+    Values (finite numbers) are first reduced to (group, value, count), so repeats cost one row. Counts of
+    ranges of values, a few hundred in a group, tell which ranges hold the quantiles; only those are
+    sorted, each on its own, so a group with a third of all rows is never one task.
     """
     keys = list(keys)
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*keys)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w_run)).withColumn("_n", F.sum("_c").over(w_all))
-    aggs = [F.first("_n").alias("n")]
-    for q in quantiles:
-        need = F.ceil(F.lit(q) * F.col("_n"))
-        aggs.append(F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(_qname(q)))
-    return ranked.groupBy(*keys).agg(*aggs)
+    reach = (F.signum(value) * F.floor(F.log1p(F.abs(F.col(value))) * 16)).cast("int")  # never falls as the value grows
+    counts = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_range", reach)
+    w_run = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_in")).select(
+        *keys, "_range", (F.sum("_in").over(w_run) - F.col("_in")).alias("_before"), "_in", F.sum("_in").over(Window.partitionBy(*keys)).alias("_n"))
+    needs = [F.ceil(F.lit(q) * F.col("_n")) for q in quantiles]
+    holds = functools.reduce(operator.or_, [(need > F.col("_before")) & (need <= F.col("_before") + F.col("_in")) for need in needs])
+    own = [*keys, "_range"]
+    found = ranges.where(holds).select(*(F.col(k).alias(f"_at_{k}") for k in own), "_before", "_n")
+    near = counts.join(found, functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_at_{k}")) for k in own]))
+    w_value = Window.partitionBy(*own).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = near.withColumn("_cum", F.col("_before") + F.sum("_c").over(w_value))
+    return ranked.groupBy(*keys).agg(F.first("_n").alias("n"), *(
+        F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(_qname(q)) for q, need in zip(quantiles, needs)))
 
 
 def approx_quantiles(values: DataFrame, value: str, quantiles: Sequence[float], keys: Sequence[str],

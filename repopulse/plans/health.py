@@ -48,7 +48,7 @@ def contributor_overlap_by_repo(spark: SparkSession, tables_dir: str, window: Re
     months = _authored(spark, tables_dir, window).groupBy(month_label("author_date").alias("period"), "author_id").agg(
         F.array_sort(F.collect_set("repo")).alias("repos"))
     sets = months.where(F.size("repos") > 1).groupBy("period", "repos").agg(F.count("*").alias("authors"))
-    first = sets.select("period", "authors", "repos", F.posexplode("repos").alias("at", "repo_a"))
+    first = sets.select("period", "authors", "repos", F.posexplode("repos").alias("at", "repo_a")).repartition("period", "repos", "at")  # a long set's pairs are many tasks' work
     pairs = first.select("period", "authors", "repo_a", F.explode(F.slice("repos", F.col("at") + 2, F.size("repos"))).alias("repo_b"))
     return pairs.groupBy("period", "repo_a", "repo_b").agg(F.sum("authors").alias("shared"))
 

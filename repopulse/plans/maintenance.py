@@ -8,18 +8,15 @@ instead of one.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from repopulse.operators.lifecycle import lifecycle_violations, violates_any
 from repopulse.operators.state import current_state, distinct_rows
 from repopulse.schemas import TABLES
 from repopulse.session import output_dir, prepare
 from repopulse.sources.tables import load_activity, read_table, table_path
+from repopulse.streaming.current_table import CurrentTable
 
 ACTIVITY_EXPORTS = ("commits", "raw_authors", "users", "stars", "issues", "pull_requests", "assets")
 
@@ -83,62 +80,40 @@ def dedupe_stars(spark: SparkSession, tables_dir: str, out: str | None = None) -
     return _read_written(spark, target, "stars").select("repo", "user_id", "starred_at")
 
 
-def _versions_path(root: str) -> str:
-    return f"{root}/_versions"
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the latest committed version of a current-state table, if any."""
-    try:
-        row = spark.read.parquet(_versions_path(root)).agg(F.max_by("path", "version").alias("p")).first()
-    except AnalysisException:
-        return None
-    return row["p"] if row else None
-
-
 def merge_current_state(spark: SparkSession, updates: DataFrame, root: str, table: str,
-                        id_col: str = "id", version_col: str = "updated_at") -> str:
+                        id_col: str = "id", version_col: str = "updated_at") -> None:
     """Upsert ``updates`` into the current-state table at ``root``; the newer ``version_col`` wins.
 
-    Each merge writes a new version folder from (current rows + updates)
-    reduced to one row per id, then records it in the table's version log;
-    readers follow the log, so a failed merge leaves the previous version in
-    place. Merging the same rows again changes nothing.
+    Only updates that are newer than the table's own row are merged, and only the parts of the table that
+    hold their ids are written again. A merge that fails leaves the table as it was, and merging the
+    same rows again changes nothing. One merge into a table runs at a time.
     """
-    cols = TABLES[table].fieldNames()
-    existing = current_version(spark, root)
-    rows = updates.select(*cols)
-    if existing:
-        rows = rows.unionByName(_read_written(spark, existing, table))
-    version = int(time.time() * 1000)
-    target = f"{root}/v-{version}-{uuid.uuid4().hex[:8]}"
-    _write_partitioned(current_state(rows, id_col, version_col).select(*cols), target, None)
-    spark.createDataFrame([(version, target)], "version long, path string").write.mode("append").parquet(
-        _versions_path(root))
-    return target
+    current = CurrentTable(root, [id_col], TABLES[table])
+    known = current.current(spark).select(F.col(id_col).alias("_id"), F.col(version_col).alias("_version"))
+    newest = current_state(updates.select(*TABLES[table].fieldNames()), id_col, version_col).select(*TABLES[table].fieldNames())
+    newer = newest.join(known, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_version") >= F.col(version_col)), "left_anti")
+    current.write_batch(newer, current.next_batch(spark))
 
 
 def read_current_state(spark: SparkSession, root: str, table: str) -> DataFrame:
-    path = current_version(spark, root)
-    if path is None:
-        return spark.createDataFrame([], TABLES[table])
-    return _read_written(spark, path, table)
+    """One row per id; none before the first merge."""
+    return CurrentTable(root, ["id"], TABLES[table]).current(spark)
 
 
 def merge_issue_fetches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge every issue fetch into the current-state issue table of this input: one row per id."""
     prepare(spark)
-    root = root or output_dir(spark, "issues-current", source=tables_dir)
-    path = merge_current_state(spark, read_table(spark, tables_dir, "issues"), root, "issues")
-    return _read_written(spark, path, "issues")
+    root = root or output_dir(spark, "issues-current-state", source=tables_dir)
+    merge_current_state(spark, read_table(spark, tables_dir, "issues"), root, "issues")
+    return read_current_state(spark, root, "issues")
 
 
 def merge_pull_request_fetches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge every pull-request fetch into the current-state PR table of this input: one row per id."""
     prepare(spark)
-    root = root or output_dir(spark, "pull-requests-current", source=tables_dir)
-    path = merge_current_state(spark, read_table(spark, tables_dir, "pull_requests"), root, "pull_requests")
-    return _read_written(spark, path, "pull_requests")
+    root = root or output_dir(spark, "pull-requests-current-state", source=tables_dir)
+    merge_current_state(spark, read_table(spark, tables_dir, "pull_requests"), root, "pull_requests")
+    return read_current_state(spark, root, "pull_requests")
 
 
 def quarantine_invalid_lifecycles(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

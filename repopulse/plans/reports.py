@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repopulse.plans import report as R
 from repopulse.plans.window import DEFAULT_WINDOW, DENSE_COMMIT_CUTOFF, ReportWindow
-from repopulse.session import output_dir, prepare
+from repopulse.session import output_dir, prepare, shared_dir
 from repopulse.sources.reports import read_report, write_report
 from repopulse.sources.tables import read_tables
 
@@ -76,9 +76,9 @@ def report_document(spark: SparkSession, tables_dir: str, window: ReportWindow =
                     updated_at: str | None = None) -> DataFrame:
     """The report document: summary, the series of both grains and the update time."""
     prepare(spark)
-    tables = read_tables(spark, tables_dir)
-    packed = R.pack_series(R.report_all_grains(tables, window.start, window.as_of))
-    summary = R.report_summary(R.activity_report(tables, "weekly", window.start, window.as_of))
+    shared_dir(spark)
+    rows = report_all_grains(spark, tables_dir, window).checkpoint()  # a row per period, read twice
+    packed, summary = R.pack_series(rows), R.report_summary(rows.where("grain = 'weekly'"))
     stamp = F.lit(updated_at) if updated_at else F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     return R.report_document(packed, summary, stamp)
 

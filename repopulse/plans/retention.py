@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.session import prepare
+from repopulse.session import prepare, shared_dir
 from repopulse.sources.tables import read_table
 
 REFERENCE_TIME = dt.date(2026, 6, 28)
@@ -54,6 +54,7 @@ def return_probabilities(days: DataFrame, at: dt.date) -> DataFrame:
 def committer_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance that each committer of the last year commits to the repository again within half a year."""
     prepare(spark)
+    shared_dir(spark)
     commits = read_table(spark, tables_dir, "commits").where("raw_author is not null")
-    days = commits.select("repo", F.col("raw_author").alias("author_id"), F.to_date("author_date").alias("day")).distinct()
+    days = commits.select("repo", F.col("raw_author").alias("author_id"), F.to_date("author_date").alias("day")).distinct().checkpoint()  # read for each snapshot
     return return_probabilities(days, REFERENCE_TIME)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import operator
+import time
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -58,6 +59,14 @@ class CurrentTable:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*(f"{self.root}/versions/batch={r.batch}/part={r.part}" for r in newest))
 
+    def next_batch(self, spark: SparkSession) -> int:
+        """A number above those of all finished batches, and new in every run, for tables that no stream numbers."""
+        try:
+            last = spark.read.schema("part int, batch bigint").parquet(f"{self.root}/index").agg(F.max("batch")).first()[0]
+        except AnalysisException:  # no batch yet
+            last = None
+        return max(time.time_ns(), (last or 0) + 1)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         part = F.pmod(F.xxhash64(*self.key), F.lit(self.parts)).cast("int").alias("part")

@@ -1,5 +1,7 @@
 import math
 import os
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -122,3 +124,23 @@ def test_identity_chain_through_names_and_emails(spark):
     df = spark.createDataFrame(rows, "id string, name string, email string")
     got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in identity.identity_clusters(df).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1), "e": ("e", 1), "f": ("f", 1)}
+
+
+def test_exact_quantiles_equal_sorted_values(spark):
+    # Made-up values: a busy group with many repeats, a null key, negative and very large ones, and one value alone.
+    rng = random.Random(4)
+    groups = {"busy": [round(rng.lognormvariate(3, 2), 1) for _ in range(3000)], None: [-5.5, -0.2, 0.0, 0.3, 0.3, 1e9], "one": [7.0]}
+    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in [*values, None]], "k string, v double")
+    for r in sketches.nearest_rank_quantiles(rows, "v", [0.01, 0.5, 0.9, 1.0], ["k"]).collect():
+        values = sorted(groups.pop(r.k))
+        assert tuple(r)[1:] == (len(values), *(values[math.ceil(q * len(values)) - 1] for q in (0.01, 0.5, 0.9, 1.0)))
+    assert not groups
+
+
+def test_aliases_of_a_common_name(spark):
+    # Made-up identities: one name held by most of them, two of which belong to the organisation.
+    rows = [(f"i{i}", "Sam", f"s{i}@{'quarry' if i < 2 else 'x'}.example") for i in range(200)] + [("n", None, "n@quarry.example"), ("o", "Other", None)]
+    authors = spark.createDataFrame(rows, "id string, name string, email string")
+    found = Counter(r.id for r in identity.author_aliases(authors, identity.match_emails(authors)).collect())
+    assert found == {f"i{i}": 2 for i in range(200)}
+    assert sorted(r.id for r in identity.org_identities(authors).collect()) == sorted(found)
